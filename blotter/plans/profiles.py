@@ -13,6 +13,7 @@ same results in DuckDB SQL for tests.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from blotter.functions.temporal import period_label
 from blotter.functions.text import NOON_DEFAULT_CATEGORIES, is_watched
 from blotter.operators.aggregates import count_by, density_grid, hour_share, monthly_counts, with_group_share
 from blotter.operators.filters import filter_exclude, sample_about, sample_fraction
+from blotter.operators.hotspots import assign_hotspots, fit_hotspots, hotspot_centers, hotspot_summary
 from blotter.operators.joins import keep_top_keys
 from blotter.operators.places import (
     DEFAULT_RADIUS,
@@ -30,6 +32,7 @@ from blotter.operators.places import (
 )
 from blotter.operators.ranking import asc, measure_order, rank_rows, top_k, top_k_per_group, trim_last_period
 from blotter.plans.incident_sql import NEAR_CTE, PAIRS_CTE, PARSED_CTE, WATCHED
+from blotter.session import run_folder
 from blotter.sources.tables import read_incidents, read_places
 
 NEAR_COLUMNS = PARSED_COLUMNS + ["nearest_place_id", "distance"]
@@ -410,3 +413,36 @@ def monthly_counts_by_place(spark: SparkSession, data_dir: str, radius: float =
 MONTHLY_COUNTS_BY_PLACE_SQL = "WITH " + PAIRS_CTE + """
 SELECT place_id, CAST(year(occurred_date) AS INT) AS year, CAST(month(occurred_date) AS INT) AS month,
        count(*) AS count FROM pairs GROUP BY ALL"""
+
+
+# --- hotspots ----------------------------------------------------------------------------------
+
+def fit_hotspot_model(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 32, max_iter: int = 20,
+                      model_path: str | None = None):
+    """Fit the hotspot k-means on near watched incidents; save it when a path is given."""
+    model = fit_hotspots(_watched_near(spark, data_dir), k=k, seed=seed, max_iter=max_iter)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return model
+
+
+def hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 32, max_iter: int = 20,
+                   model_path: str | None = None) -> DataFrame:
+    """Ten hotspot centres of near assaults, burglaries and robberies, with the size
+    of each cluster and the total cost. The fitted model is saved below the
+    checkpoint folder (or ``model_path``) for later assignment."""
+    path = model_path or f"{run_folder(spark, 'hotspot_model')}/model"
+    model = fit_hotspot_model(spark, data_dir, k, seed, max_iter, path)
+    return hotspot_summary(_watched_near(spark, data_dir), hotspot_centers(model))
+
+
+def hotspot_assignment_by_category(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                                   k: int = 10, seed: int = 32) -> DataFrame:
+    """Per (cluster, watched category): near incidents the hotspot model assigns.
+    Uses the saved model at ``model_path``, else fits one."""
+    if model_path:
+        model = KMeansModel.load(model_path)
+    else:
+        model = fit_hotspot_model(spark, data_dir, k, seed)
+    assigned = assign_hotspots(_watched_near(spark, data_dir), hotspot_centers(model))
+    return count_by(assigned, ["cluster", "category"])
