@@ -2,7 +2,9 @@
 
 from blotter.functions.codec import (
     category_key,
-    decode_incident,
+    decode_reason,
+    incident_fields,
+    payload_variant,
     decode_payload,
     encode_incident,
     format_metric,
@@ -22,7 +24,7 @@ from blotter.functions.temporal import (
 from blotter.functions.text import contains_any, is_watched
 
 __all__ = [
-    "category_key", "contains_any", "decode_incident", "decode_payload", "delay_timestamp",
+    "category_key", "contains_any", "decode_payload", "decode_reason", "incident_fields", "payload_variant", "delay_timestamp",
     "distance", "encode_incident", "event_timestamp", "format_metric", "grid_cell", "hour_bin",
     "is_watched", "json_field", "min_distance", "nearest_anchor", "parse_date", "parse_point",
     "period_label", "seeded_uniform", "split_point", "utc_date", "year_month",

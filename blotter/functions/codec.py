@@ -62,19 +62,39 @@ def text_value(v) -> Column:
     return F.when(json_type(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
-def decode_incident(value) -> Column:
-    """Decode one message payload into a struct of typed incident fields and a
-    ``reason`` that is NULL for a good message, else the first failure:
-    ``not_utf8``, ``not_json``, ``not_object`` or ``missing_key`` (no integral
-    'DR Number' or no numeric 'Stream Time')."""
+def payload_variant(value) -> Column:
+    """Message bytes to a VARIANT: NULL when the bytes are not UTF-8 or the text
+    is not exactly one JSON value. Compute it once per row (its own column)."""
     text = _col(value).cast("string")
-    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    v = F.when(utf8, parse_payload(text))
+    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), parse_payload(text))
+
+
+def decode_reason(value, variant) -> Column:
+    """NULL for a decodable message, else the first failure: ``not_utf8``,
+    ``not_json``, ``not_object`` or ``missing_key`` (no integral 'DR Number' or
+    no numeric 'Stream Time')."""
+    text = _col(value).cast("string")
+    v = _col(variant)
     is_obj = F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
-    obj = F.when(is_obj, v)
+    dr = integral_value(field(v, "DR Number"), "long")
+    st = is_number(field(v, "Stream Time"))
+    return (
+        F.when(text.isNull(), F.lit("not_json"))
+        .when(~F.coalesce(F.is_valid_utf8(text), F.lit(False)), F.lit("not_utf8"))
+        .when(v.isNull(), F.lit("not_json"))
+        .when(~is_obj, F.lit("not_object"))
+        .when(dr.isNull() | ~st, F.lit("missing_key"))
+    )
+
+
+def incident_fields(variant) -> list[Column]:
+    """Typed incident columns read from a message VARIANT, by exact field name:
+    integral numbers as integers (25.0 gives 25, 25.5 gives NULL), texts as
+    they are, 'Stream Time' as epoch milliseconds. Missing fields give NULL."""
+    v = _col(variant)
     out = []
     for name, column, kind in MESSAGE_FIELDS:
-        fv = field(obj, name)
+        fv = field(v, name)
         if kind == "long":
             c = integral_value(fv, "long")
         elif kind == "int":
@@ -84,15 +104,7 @@ def decode_incident(value) -> Column:
         else:
             c = F.try_variant_get(fv, "$", "string")
         out.append(c.alias(column))
-    struct = F.struct(*out)
-    reason = (
-        F.when(text.isNull(), F.lit("not_json"))
-        .when(~utf8, F.lit("not_utf8"))
-        .when(v.isNull(), F.lit("not_json"))
-        .when(~is_obj, F.lit("not_object"))
-        .when(struct["incident_id"].isNull() | struct["report_ts"].isNull(), F.lit("missing_key"))
-    )
-    return F.struct(*[struct[c].alias(c) for _, c, _ in MESSAGE_FIELDS], reason.alias("reason"))
+    return out
 
 
 def category_key(value) -> Column:

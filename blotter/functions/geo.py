@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # optional fraction; no exponent. Text after ")" is ignored; leading blanks fail.
 POINT_PATTERN = r"^\(([+-]?\d+(?:\.\d+)?), *([+-]?\d+(?:\.\d+)?)\)"
 
+# A decimal number with an optional exponent, for the lenient stream reading.
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,9 +43,9 @@ def split_point(location) -> Column:
     inner = F.substring(loc, F.lit(2), F.length(loc) - 2)
     parts = F.split(inner, ",")
     two = F.size(parts) == 2
-    lat = F.trim(F.get(parts, 0)).try_cast("double")
-    lon = F.trim(F.get(parts, 1)).try_cast("double")
-    ok = (F.length(loc) >= 2) & two & lat.isNotNull() & lon.isNotNull()
+    a, b = F.trim(F.get(parts, 0)), F.trim(F.get(parts, 1))
+    lat, lon = a.try_cast("double"), b.try_cast("double")
+    ok = (F.length(loc) >= 2) & two & a.rlike(DECIMAL_PATTERN) & b.rlike(DECIMAL_PATTERN)
     return F.struct(F.when(ok, lat).alias("lat"), F.when(ok, lon).alias("lon"))
 
 
