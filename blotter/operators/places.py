@@ -99,10 +99,13 @@ def attach_nearest_place(parsed: DataFrame, places: DataFrame, radius: float = D
         if not anchors:
             return parsed.where(F.lit(False)).select(
                 "*", F.lit(None).cast("long").alias("nearest_place_id"), F.lit(None).cast("double").alias("distance"))
+        # The test is a generator over a 0- or 1-element array rather than a
+        # filter: a filter would be pushed below the projection that parses
+        # the point and re-parse it in every distance term.
         near = nearest_anchor(F.col("lat"), F.col("lon"), anchors)
+        hit = F.filter(F.array(near), lambda n: _within(n["distance"], radius, inclusive))
         return (
-            parsed.withColumn("_near", near)
-            .where(_within(F.col("_near.distance"), radius, inclusive))
+            parsed.select("*", F.explode(hit).alias("_near"))
             .select("*", F.col("_near.place_id").alias("nearest_place_id"), F.col("_near.distance").alias("distance"))
             .drop("_near")
         )
