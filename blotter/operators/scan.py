@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +35,15 @@ def running_max_before(df: DataFrame, value: str, order: Sequence[str], out: str
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
-              .withColumn(PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+    # The range partitioner samples its input before shuffling it; persisting
+    # the input lets both passes share one computation of it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (source.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+                  .withColumn(PART, F.spark_partition_id())
+                  .checkpoint(eager=True))
+    finally:
+        source.unpersist()
     maxima = ranged.groupBy(PART).agg(F.max(value).alias("m")).orderBy(PART).collect()
     prefix_rows, running = [], None
     for r in maxima:

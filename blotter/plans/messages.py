@@ -39,7 +39,8 @@ def late_message_report(spark: SparkSession, data_dir: str, delay_s: int = WATER
     progress: in log order, a message is late when its report time is before
     the largest report time of all earlier messages minus the delay -- the rows
     a watermark of that delay would drop."""
-    events = decoded_log(spark, data_dir)
+    events = decoded_log(spark, data_dir).select(
+        "message_id", "incident_id", "shard_id", "report_ts", *LOG_ORDER)
     scanned = running_max_before(events, "report_ts", LOG_ORDER, out="max_before")
     wm = F.timestamp_add("SECOND", F.lit(-int(delay_s)), F.col("max_before"))
     late = scanned.withColumn("watermark_ts", wm).where(F.col("report_ts") < F.col("watermark_ts"))

@@ -12,20 +12,29 @@ from pyspark.sql import functions as F
 
 from blotter.functions.codec import decode_reason, incident_fields, payload_variant
 from blotter.functions.temporal import utc_date
-from blotter.schema import EVENT_COLUMNS
+from blotter.schema import EVENT_COLUMNS, MESSAGE_FIELDS
 
 QUARANTINE_COLUMNS = ["message_id", "topic_partition", "log_offset", "arrival_ts", "reason", "value"]
 LOG_ORDER = ["arrival_ts", "topic_partition", "log_offset"]
 
 
+DECODED_FIELDS = ["reason"] + [c for _, c, _ in MESSAGE_FIELDS]
+
+
 def decode_log(log: DataFrame) -> DataFrame:
-    """Envelope columns, ``reason`` (NULL when good) and the typed incident fields."""
-    with_v = log.withColumn("_v", payload_variant(F.col("value")))
-    return with_v.select(
-        "message_id", "topic_partition", "log_offset", "arrival_ts", "value",
-        decode_reason(F.col("value"), F.col("_v")).alias("reason"),
-        *incident_fields(F.col("_v")),
-    )
+    """Envelope columns, ``reason`` (NULL when good) and the typed incident fields.
+
+    The payload is parsed once per message into a VARIANT column and the
+    fields are read from it in one code-generated projection. A trivial
+    generator on top keeps later filters on ``reason`` from being pushed down
+    into that projection, where they would repeat the parse.
+    """
+    envelope = ["message_id", "topic_partition", "log_offset", "arrival_ts", "value"]
+    v = F.col("_v")
+    fields = log.withColumn("_v", payload_variant(F.col("value"))).select(
+        *envelope, decode_reason(F.col("value"), v).alias("reason"), *incident_fields(v))
+    barrier = F.inline(F.array(F.struct(*[F.col(c) for c in DECODED_FIELDS])))
+    return fields.select(*envelope, barrier)
 
 
 def good_events(decoded: DataFrame, keep_log_position: bool = False) -> DataFrame:
