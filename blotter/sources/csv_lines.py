@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from blotter.schema import INCIDENT_COLUMNS
 
 # Commas followed by an even number of double quotes up to the end of the line.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive quantifiers keep the lookahead linear on lines with stray quotes.
+SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 INTEGER_TEXT = r"^[+-]?\d+$"
 INTEGER_COLUMNS = {"time_occurred", "area_id", "category_code", "victim_age"}
 MAX_BROADCAST_FILES = 100_000
@@ -79,7 +80,11 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         bad = bad | F.coalesce(f, F.lit(False))
     status = (F.when(F.trim(F.col("_text")) == "", F.lit(STATUS_BLANK))
               .when(bad, F.lit(STATUS_BAD)).otherwise(F.lit(STATUS_GOOD)))
-    return data.select("file_name", "line_no", "line", status.alias("status"), *cols)
+    parsed = data.select("file_name", "line_no", "line", status.alias("status"), *cols)
+    # A trivial generator keeps filters on status from being pushed down into
+    # copies of the split.
+    names = ["status"] + [n for n, _, _ in INCIDENT_COLUMNS]
+    return parsed.select("file_name", "line_no", "line", F.inline(F.array(F.struct(*names))))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
