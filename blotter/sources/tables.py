@@ -12,9 +12,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than the
+    cluster has task slots (a table stored as one large row group reads as one
+    task). Parsing after the scan is CPU-bound, so a cheap round-robin exchange
+    pays off; scans of large tables already have enough partitions and are
+    returned unchanged."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw incident table (13 columns, repeats and dirty values included)."""
-    return spark.read.schema(INCIDENT_SCHEMA).parquet(table_path(data_dir, "incident_reports"))
+    return spread_small_scan(spark.read.schema(INCIDENT_SCHEMA).parquet(table_path(data_dir, "incident_reports")))
 
 
 def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +36,12 @@ def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log as a batch table (envelope columns, raw ``value`` bytes)."""
-    return spark.read.schema(MESSAGE_LOG_SCHEMA).parquet(table_path(data_dir, "incident_messages"))
+    return spread_small_scan(spark.read.schema(MESSAGE_LOG_SCHEMA).parquet(table_path(data_dir, "incident_messages")))
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of incident CSV files: line_id, file_name, line_no, line."""
-    return spark.read.schema(CSV_LINES_SCHEMA).parquet(table_path(data_dir, "incident_csv_lines"))
+    return spread_small_scan(spark.read.schema(CSV_LINES_SCHEMA).parquet(table_path(data_dir, "incident_csv_lines")))
 
 
 def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
