@@ -50,9 +50,11 @@ def parse_incident_fields(incidents: DataFrame, keep_all: bool = False) -> DataF
     return out.select(*PARSED_COLUMNS)
 
 
-def inline_places(places: DataFrame, limit: int = MAX_INLINE_PLACES):
+def inline_places(places: DataFrame, limit: int | None = None):
     """The places as ``[(place_id, lat, lon), ...]`` by ascending id, or None when
-    there are more than ``limit`` of them. Reads at most ``limit + 1`` rows."""
+    there are more than ``limit`` (default ``MAX_INLINE_PLACES``) of them. Reads
+    at most ``limit + 1`` rows."""
+    limit = MAX_INLINE_PLACES if limit is None else limit
     rows = places.select("place_id", "lat", "lon").orderBy("place_id").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
