@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from blotter.llm.common import stored, text_of
 
 #: Bytes of distinct rows that a task holds before it deals them into spill files.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 #: Spill files of one level.
 FANOUT = 16
 
@@ -108,12 +108,7 @@ def grace(batches: Iterable[pa.RecordBatch], bucket_bytes: int, level: int = 0)
 
 def _combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from combine(_with_bytes(batch)).to_batches()
-
-
-def _with_bytes(batch: pa.RecordBatch) -> pa.Table:
-    table = pa.Table.from_batches([batch])
-    return table.set_column(table.schema.get_field_index("digest"), "digest", table["digest"].cast(pa.binary()))
+        yield from combine(pa.Table.from_batches([batch])).to_batches()
 
 
 def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
