@@ -11,13 +11,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.common import text_of
 
 #: Bytes of text in a chunk. More fit larger executors and make fewer, larger rows.
 CHUNK_BYTES = 16 << 20
+#: The low bits of a key are free for flags. TWICE: several documents or places have the key.
+FLAGS, TWICE = np.uint64(0xFFFF), np.uint64(2)
 #: Stands for a null id.
 NO_ID = (1 << 63) - 1
 PACKED = "chunk int, bucket int, keys binary, extra array<binary>"
@@ -80,6 +82,16 @@ def table(rows: Iterator[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema=schema)
 
 
+def merge_flags(keys: np.ndarray) -> np.ndarray:
+    """``keys`` sorted and distinct, with their flags united, and :data:`TWICE` set where a key occurred more than once."""
+    keys = np.sort(keys)
+    if not len(keys):
+        return keys
+    first = np.flatnonzero(np.r_[True, (keys[1:] | FLAGS) != (keys[:-1] | FLAGS)])
+    twice = np.diff(np.r_[first, len(keys)]) > 1
+    return (keys[first] & ~FLAGS) | np.bitwise_or.reduceat(keys & FLAGS, first) | np.where(twice, TWICE, np.uint64(0))
+
+
 def joined(rows: list[dict]) -> np.ndarray:
     """The keys of all ``rows``, sorted."""
     return np.sort(np.concatenate([unpack(r["keys"]) for r in rows])) if rows else np.zeros(0, np.uint64)
@@ -120,6 +132,6 @@ def locate(keys: np.ndarray, checks: np.ndarray, own: np.ndarray, check: np.ndar
         at = at + (same & ~right)
 
 
-def real_id(id_col: str):
-    """The id column as it was, with null for :data:`NO_ID`."""
-    return F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col)
+def real_id(name: str, held: str = "id") -> Column:
+    """The ids in the column ``held`` as ``name``, with null for :data:`NO_ID`."""
+    return F.when(F.col(held) != NO_ID, F.col(held)).alias(name)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, decontaminate, exact_dedup, html_text, pii, substring_dedup, toxicity
+from blotter.llm import bpe, decontaminate, exact_dedup, html_text, ngram_join, pii, substring_dedup, toxicity
 from blotter.llm.common import read_table
 
 
@@ -66,3 +66,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in passages that an earlier document has, and what is left."""
     kept = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies to which each document belongs."""
+    return ngram_join.near_copy_groups(read_table(spark, data_dir, "documents"))

@@ -12,22 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.llm.exchange import Chunks, contains, joined, least_and_most, locate, pack, real_id, send, unpack, unpack_each
+from blotter.llm.exchange import (FLAGS, TWICE, Chunks, contains, joined, least_and_most, locate, merge_flags, pack, real_id,
+                                  send, unpack, unpack_each)
 from blotter.llm.hashing import BASES, Words, as_array, slices, words_of
 
 WINDOW_WORDS = 50
 
-#: Low bits of an anchor key: the key stands at a block; several documents or places have it. The others below 2^16 are empty.
-_BLOCK, _TWICE, _FLAGS = np.uint64(1), np.uint64(2), np.uint64(0xFFFF)
-
-
-def merge_flags(keys: np.ndarray) -> np.ndarray:
-    """``keys`` sorted and distinct, with their flags united, and ``_TWICE`` where a key occurred more than once."""
-    keys = np.sort(keys)
-    first = np.flatnonzero(np.r_[True, (keys[1:] | _FLAGS) != (keys[:-1] | _FLAGS)]) if len(keys) else np.zeros(0, np.int64)
-    flags = np.bitwise_or.reduceat(keys & _FLAGS, first) if len(first) else np.zeros(0, np.uint64)
-    twice = np.diff(np.r_[first, len(keys)]) > 1
-    return (keys[first] & ~_FLAGS) | flags | (twice * _TWICE).astype(np.uint64)
+#: Flag of a key that stands at a block.
+BLOCK = np.uint64(1)
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -45,7 +37,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
         at = words.windows(half)
-        return at, words.window_hashes(at, half) & ~_FLAGS
+        return at, words.window_hashes(at, half) & ~FLAGS
 
     def probe(chunk: int, rows: pa.Table):
         found = []
@@ -56,9 +48,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def hits(rows: list[dict]):
         merged = merge_flags(joined(rows))
-        shared = merged[(merged & _BLOCK).astype(bool) & (merged & _TWICE).astype(bool)] & ~_FLAGS
+        shared = merged[(merged & BLOCK).astype(bool) & (merged & TWICE).astype(bool)] & ~FLAGS
         for r in rows:
-            own = unpack(r["keys"]) & ~_FLAGS
+            own = unpack(r["keys"]) & ~FLAGS
             if (some := own[contains(shared, own)]).size:
                 yield {"chunk": r["chunk"], "bucket": r["bucket"], "keys": pack(some), "extra": []}
 
