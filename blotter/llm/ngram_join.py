@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.common import stored
 from blotter.llm.components import connected_components
-from blotter.llm.exchange import FLAGS, TWICE, Chunks, contains, joined, merge_flags, pack, real_id, send, unpack
+from blotter.llm.exchange import FLAGS, Chunks, contains, pack, real_id, send, unpack
 from blotter.llm.hashing import BASES, run_hashes, slices, words_of
 
 GROUP_SETS = 1000
@@ -47,48 +47,65 @@ def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
+def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, sorted, and how many documents hold each. Without ``counts`` each stands for one document.
+
+    Their low bits are dropped for the count; two that then fall together only look more common than they are.
+    """
+    if counts is None:
+        grams = np.sort(grams & ~FLAGS)
+        counts = np.ones(len(grams), dtype=np.int64)
+    else:
+        order = np.argsort(grams)
+        grams, counts = grams[order], counts[order]
+    if not len(grams):
+        return grams, counts
+    first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    return grams[first], np.add.reduceat(counts, first)
+
+
 def _shared_sets(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """``id``, set size ``n``, and for documents that can have a partner ``set`` (a digest of the set) and ``grams``, its shared n-grams."""
+    """``id``, set size ``n``, and for documents that can have a partner ``set`` (a digest of the set), ``grams``, those n-grams that
+    other documents have, the rarest first, and ``weight``, in how many documents an n-gram of the set is on average."""
     chunks = Chunks(docs, id_col, text_col)
     buckets = chunks.n
 
     def offer(chunk: int, rows: pa.Table):
-        found = [merge_flags(gram_sets(texts, width)[0] & ~FLAGS) for _, texts in slices(rows["text"])]
-        yield from send(buckets, chunk, merge_flags(np.concatenate(found)))
+        found = [_counted(gram_sets(texts, width)[0]) for _, texts in slices(rows["text"])]
+        yield from send(buckets, chunk, *_counted(*map(np.concatenate, zip(*found))))
 
     def answer(rows: list[dict]):
-        merged = merge_flags(joined(rows))
-        shared = merged[(merged & TWICE) > 0] & ~FLAGS
+        keys, holders = _counted(*map(np.concatenate, zip(*((unpack(r["keys"]), unpack(r["extra"][0], np.int64)) for r in rows))))
+        keys, holders = keys[holders > 1], holders[holders > 1]
         for r in rows:
-            own = unpack(r["keys"]) & ~FLAGS
-            if (some := own[contains(shared, own)]).size:
-                yield {"chunk": r["chunk"], "bucket": r["bucket"], "keys": pack(some), "extra": []}
+            own = unpack(r["keys"])
+            if (own := own[contains(keys, own)]).size:
+                yield {"chunk": r["chunk"], "bucket": r["bucket"], "keys": pack(own), "extra": [pack(holders[np.searchsorted(keys, own)])]}
 
     def select(chunk: int, rows: pa.Table, returned: list[dict]) -> pa.Table:
-        shared, ids, out = joined(returned), rows["id"].to_numpy(), []
+        none = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        keys, holders = map(np.concatenate, zip(none, *((unpack(r["keys"]), unpack(r["extra"][0], np.int64)) for r in returned)))
+        order = np.argsort(keys)
+        keys, holders = keys[order], holders[order]
+        ids, out = rows["id"].to_numpy(), []
         for start, texts in slices(rows["text"]):
             grams, first = gram_sets(texts, width)
             n = np.diff(first)
-            some = contains(shared, grams & ~FLAGS)
-            count = np.r_[0, np.cumsum(some)]
-            held = count[first[1:]] - count[first[:-1]]
-            alive = (n > 0) & (100 * held >= percent * n)
             digest = run_hashes(grams, first[:-1], first[1:], BASES[1])
+            some = contains(keys, grams & ~FLAGS)
+            held = np.diff(np.r_[0, np.cumsum(some)][first])
+            alive = (n > 0) & (100 * held >= percent * n)
             keep = some & np.repeat(alive, n)
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.where(alive, held, 0))], pa.int32()), pa.array(grams[keep].view(np.int64)))
-            out.append(pa.table({"id": ids[start:start + len(texts)], "n": n, "set": pa.array(digest.view(np.int64), mask=~alive), "grams": lists}))
+            owner, grams = np.repeat(np.arange(len(n)), n)[keep], grams[keep]
+            common = holders[np.searchsorted(keys, grams & ~FLAGS)]
+            grams = grams[np.lexsort((grams, common, owner))]
+            held = np.where(alive, held, 0)
+            weight = np.bincount(owner, common, minlength=len(n)) / np.maximum(n, 1)
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(held)], pa.int32()), pa.array(grams.view(np.int64)))
+            out.append(pa.table({"id": ids[start:start + len(texts)], "n": n, "set": pa.array(digest.view(np.int64), mask=~alive), "weight": weight, "grams": lists}))
         return pa.concat_tables(out)
 
-    return chunks.finish(chunks.meet(chunks.map(offer), answer), select, "id long, n long, set long, grams array<long>")
-
-
-def _ordered(sets: DataFrame, percent: int) -> DataFrame:
-    """``set``, ``n``, ``need`` (fewest n-grams in common with any partner) and ``grams`` that other sets have, the rarest first, with their counts."""
-    each = sets.select("set", "n", F.explode("grams").alias("gram"))
-    counts = each.groupBy("gram").agg(F.count("set").alias("holders")).where("holders > 1")
-    need = F.ceil(F.col("n") * percent / 100).cast("int")
-    return each.join(counts, "gram").groupBy("set", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("grams")).withColumn(
-        "need", need).where(F.size("grams") >= F.col("need"))
+    return chunks.finish(chunks.meet(chunks.map(offer), answer), select, "id long, n long, set long, weight double, grams array<long>")
 
 
 def similar(overlap, n, m, percent: int):
@@ -134,13 +151,10 @@ def tree_links(sets: list[np.ndarray], sizes: np.ndarray, groups: np.ndarray, pe
 def _tree_join(percent: int):
     def join(rows: pa.Table) -> pa.Table:
         names, grams = rows["set"].to_numpy(), rows["grams"].combine_chunks()
-        flat = grams.flatten()
-        holders, gram = flat.field("holders").to_numpy(), flat.field("gram").to_numpy()
-        _, first, number = np.unique(gram, return_index=True, return_inverse=True)
-        rank = np.empty(len(first), dtype=np.int64)
-        rank[np.lexsort((gram[first], -holders[first]))] = np.arange(len(first))
-        lengths = np.diff(grams.offsets.to_numpy())
-        sets = [np.sort(s) for s in np.split(rank[number], np.cumsum(lengths)[:-1])]
+        _, number, members = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        rank = np.empty(len(members), dtype=np.int64)
+        rank[np.argsort(-members, kind="stable")] = np.arange(len(members))
+        sets = [np.sort(s) for s in np.split(rank[number], np.cumsum(np.diff(grams.offsets.to_numpy()))[:-1])]
         links = tree_links(sets, rows["n"].to_numpy(), np.unique(rows["component"].to_numpy(), return_inverse=True)[1], percent)
         return pa.table({"a": pa.array([names[a] for a, _ in links], pa.int64()), "b": pa.array([names[b] for _, b in links], pa.int64())})
 
@@ -156,15 +170,15 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     take part one by one. A null id counts as the largest, and comes back as null.
     """
     docs_sets = stored(_shared_sets(docs, id_col, text_col, width, percent))
-    sets = docs_sets.where("set is not null").groupBy("set", "n").agg(F.min("id").alias("least_id"), F.first("grams").alias("grams"))
-    ordered = stored(_ordered(sets, percent))
+    need = F.ceil(F.col("n") * percent / 100).cast("int")
+    sets = stored(docs_sets.where("set is not null").groupBy("set", "n").agg(
+        F.min("id").alias("least_id"), F.first("weight").alias("weight"), F.first("grams").alias("grams")))
 
-    prefix = F.size("grams") - F.col("need") + 1
-    heads = stored(ordered.select("set", "n", F.size("grams").alias("held"), F.explode(F.slice("grams", F.lit(1), prefix)["gram"]).alias("gram")))
-    centres = heads.groupBy("gram").agg(F.max_by(F.struct("set", "n"), F.struct(F.col("held") / F.col("n"), "set")).alias("centre"), F.count("set").alias("members")).where("members > 1")
+    heads = stored(sets.select("set", "n", "weight", F.explode(F.slice("grams", F.lit(1), F.size("grams") - need + 1)).alias("gram")))
+    centres = heads.groupBy("gram").agg(F.max_by(F.struct("set", "n"), F.struct("weight", "set")).alias("centre"), F.count("set").alias("members")).where("members > 1")
     pairs = heads.join(centres, "gram").where((F.col("set") != F.col("centre.set")) & similar(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent)).select(
         F.col("set").alias("a"), F.col("centre.set").alias("b")).distinct()
-    plain = ordered.select("set", "n", F.col("grams.gram").alias("grams"))
+    plain = sets.select("set", "n", "grams")
     sides = pairs.join(plain.toDF("a", "n_a", "grams_a"), "a").join(plain.toDF("b", "n_b", "grams_b"), "b")
     links = stored(sides.where(similar(F.size(F.array_intersect("grams_a", "grams_b")), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
 
@@ -175,7 +189,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     own = F.pmod(F.xxhash64("set", F.lit(1)), blocks).cast("int")
     met = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     tasks = known.join(open_groups, "gram").select("gram", "set", "component", F.explode(met).alias("blocks"))
-    rest = tasks.join(ordered.select("set", "n", "grams"), "set").groupBy("gram", "blocks").applyInArrow(_tree_join(percent), "a long, b long")
+    rest = tasks.join(plain, "set").groupBy("gram", "blocks").applyInArrow(_tree_join(percent), "a long, b long")
 
     parts = connected_components(links.unionByName(rest)).withColumnRenamed("node", "set")
     named = sets.select("set", "n", "least_id").join(parts, "set")
