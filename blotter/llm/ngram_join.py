@@ -6,8 +6,8 @@
    one of their first few n-grams, their prefixes.
 3. Sets that share a prefix n-gram are first compared with one of them, the one with most shared n-grams:
    for copies of one original that is the original. Groups whose members are then all connected are done.
-4. What is left of each group goes through a prefix tree that holds the sets with frequent n-grams first. A walk
-   down the tree counts the overlap with all members at once, so sets with a common beginning share
+4. What is left, joined where groups have a set in common, goes through prefix trees that hold the sets with frequent
+   n-grams first. A walk down a tree counts the overlap with all members at once, so sets with a common beginning share
    that work, and leaves a path once no member can reach the similarity with the n-grams that remain.
 
 Groups of more than :data:`GROUP_SETS` sets are dealt into blocks, and every two blocks meet in a task of
@@ -182,14 +182,14 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sides = pairs.join(plain.toDF("a", "n_a", "grams_a"), "a").join(plain.toDF("b", "n_b", "grams_b"), "b")
     links = stored(sides.where(similar(F.size(F.array_intersect("grams_a", "grams_b")), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
 
-    known = heads.join(connected_components(links).withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    open_groups = known.groupBy("gram").agg(F.count("set").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("set")).alias("who")).where(
-        "low != high").groupBy("who", "members").agg(F.min("gram").alias("gram"))
+    known = heads.select("set", "gram").join(connected_components(links).withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    open_groups = known.groupBy("gram").agg(F.min("set").alias("first"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    clusters = stored(connected_components(known.join(open_groups, "gram").select(F.col("set").alias("a"), F.col("first").alias("b"))).toDF("set", "cluster"))
     blocks = F.ceil(F.col("members") / group_sets).cast("int")
     own = F.pmod(F.xxhash64("set", F.lit(1)), blocks).cast("int")
     met = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    tasks = known.join(open_groups, "gram").select("gram", "set", "component", F.explode(met).alias("blocks"))
-    rest = tasks.join(plain, "set").groupBy("gram", "blocks").applyInArrow(_tree_join(percent), "a long, b long")
+    tasks = clusters.join(clusters.groupBy("cluster").agg(F.count("set").alias("members")), "cluster").select("cluster", "set", F.explode(met).alias("blocks"))
+    rest = tasks.join(known.select("set", "component").distinct(), "set").join(plain, "set").groupBy("cluster", "blocks").applyInArrow(_tree_join(percent), "a long, b long")
 
     parts = connected_components(links.unionByName(rest)).withColumnRenamed("node", "set")
     named = sets.select("set", "n", "least_id").join(parts, "set")
