@@ -68,12 +68,18 @@ class Chunks:
         return self.rows.groupBy("chunk").cogroup(returned.groupBy("chunk")).applyInArrow(both, schema)
 
 
-def send(buckets: int, chunk: int, keys: np.ndarray, *extra: np.ndarray) -> Iterator[dict]:
-    """Rows that take sorted ``keys``, and what belongs to them, to their bucket, of ``buckets``."""
+def bucket_edges(buckets: int, keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each bucket, of ``buckets``, that has any of the sorted ``keys``, and where they begin and end."""
     edges = np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64))
-    for bucket, (a, b) in enumerate(zip(np.r_[0, edges], np.r_[edges, len(keys)])):
+    for bucket, (a, b) in enumerate(zip(np.r_[0, edges].tolist(), np.r_[edges, len(keys)].tolist())):
         if a < b:
-            yield {"chunk": chunk, "bucket": bucket, "keys": pack(keys[a:b]), "extra": [pack(x[a:b]) for x in extra]}
+            yield bucket, a, b
+
+
+def send(buckets: int, chunk: int, keys: np.ndarray, *extra: np.ndarray) -> Iterator[dict]:
+    """Rows that take sorted ``keys``, and what belongs to them, to their bucket, of ``buckets``."""
+    for bucket, a, b in bucket_edges(buckets, keys):
+        yield {"chunk": chunk, "bucket": bucket, "keys": pack(keys[a:b]), "extra": [pack(x[a:b]) for x in extra]}
 
 
 def table(rows: Iterator[dict]) -> pa.Table:
@@ -98,11 +104,17 @@ def joined(rows: list[dict]) -> np.ndarray:
 
 
 def contains(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each of ``keys`` is among ``sorted_keys``."""
+    """Whether each of ``keys`` is among ``sorted_keys``. Most others are told by a table of the first bits."""
     if not len(sorted_keys):
         return np.zeros(len(keys), dtype=bool)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return sorted_keys[at] == keys
+    bits = np.uint64(64 - min(24, max(8, len(sorted_keys).bit_length() + 3)))
+    table = np.zeros(1 << (64 - int(bits)), dtype=bool)
+    table[sorted_keys >> bits] = True
+    found = table[keys >> bits]
+    some = np.flatnonzero(found)
+    at = np.minimum(np.searchsorted(sorted_keys, keys[some]), len(sorted_keys) - 1)
+    found[some] = sorted_keys[at] == keys[some]
+    return found
 
 
 def unpack_each(extra: list[bytes]) -> list[np.ndarray]:

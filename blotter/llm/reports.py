@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, decontaminate, exact_dedup, html_text, ngram_join, pii, substring_dedup, toxicity
+from blotter.llm import bpe, decontaminate, exact_dedup, html_text, ngram_join, pii, substring_dedup, suffix_dedup, toxicity
 from blotter.llm.common import read_table
 
 
@@ -71,3 +71,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies to which each document belongs."""
     return ngram_join.near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document stand in strings that an earlier document has, and what is left."""
+    kept = suffix_dedup.drop_repeated_strings(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
