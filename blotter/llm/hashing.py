@@ -18,9 +18,15 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers after which every bit depends on every other."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    shifted = x >> np.uint64(30)
+    shifted ^= x
+    shifted *= np.uint64(0xBF58476D1CE4E5B9)
+    x = shifted >> np.uint64(27)
+    x ^= shifted
+    x *= np.uint64(0x94D049BB133111EB)
+    np.right_shift(x, np.uint64(31), out=shifted)
+    shifted ^= x
+    return shifted
 
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -46,6 +52,18 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 
+def rolling_hashes(values: np.ndarray, width: int, base: int = BASES[0]) -> np.ndarray:
+    """What :func:`run_hashes` gives for every run of ``width`` values."""
+    n = len(values) - width + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.uint64)
+    power, inverse = _power(base, len(values))
+    total = np.cumsum(values * power[:len(values)])
+    sums = total[width - 1:].copy()
+    sums[1:] -= total[:n - 1]
+    return mix(sums * inverse[:n])
+
+
 @dataclass
 class Texts:
     """Texts one after another in one buffer; text i is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -73,7 +91,7 @@ def as_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         None, pa.py_buffer(np.ascontiguousarray(offsets, dtype=np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def slices(column: pa.ChunkedArray, most_bytes: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(column: pa.ChunkedArray, most_bytes: int = 1 << 18) -> Iterator[tuple[int, pa.Array]]:
     """``column`` in runs of about ``most_bytes``, each with the number of its first row; a longer text is a run of its own."""
     at = 0
     for part in column.chunks:

@@ -3,7 +3,7 @@
 1. In every window of 50 bytes the piece of 24 bytes with the smallest hash is its anchor. Equal windows have
    equal anchors, so windows whose anchor no other place has are unique and leave the work here.
 2. Neighbouring windows with one anchor make a short string, which goes to the bucket of that anchor. All
-   places of a repeated window meet there.
+   places of a repeated window meet there. Equal strings become one, and one without another string beside it is done.
 3. In a bucket the strings of each chunk form a shard. Its rotations are sorted once, which gives the shard's
    transform. The shards are then merged without sorting their suffixes together: an interleaving of all shards
    is refined, from the order by the first k bytes to that by the first k + s, by dealing it out by the symbols
@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.llm.exchange import (FLAGS, TWICE, Chunks, bucket_edges, contains, joined, least_and_most, locate, merge_flags, pack, real_id,
-                                  send, unpack, unpack_each)
-from blotter.llm.hashing import BASES, Texts, as_array, as_texts, byte_values, run_hashes, slices
+from blotter.llm.exchange import FLAGS, TWICE, Chunks, bucket_edges, contains, joined, merge_flags, pack, real_id, send, unpack
+from blotter.llm.hashing import Texts, as_array, as_texts, byte_values, rolling_hashes, run_hashes, slices
 
 WINDOW_BYTES, ANCHOR_BYTES = 50, 24
+#: Buckets of strings for each bucket of anchors: a string takes some hundred bytes of memory for each of its own.
+FINER = 16
 #: Shards that are merged in one bucket; the strings of further chunks join them.
 MOST_SHARDS = 256
 _MARK = np.uint64(1)
@@ -39,8 +40,7 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def anchor_hashes(texts: Texts) -> np.ndarray:
     """A hash of the piece that starts at each byte, with free low bits."""
-    starts = np.arange(max(0, len(texts.data) - ANCHOR_BYTES + 1))
-    return run_hashes(byte_values(texts), starts, starts + ANCHOR_BYTES) & ~FLAGS
+    return rolling_hashes(byte_values(texts), ANCHOR_BYTES) & ~FLAGS
 
 
 def anchors(hashes: np.ndarray, per_window: int) -> np.ndarray:
@@ -57,6 +57,22 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum()) if len(sizes) else np.zeros(0, np.int64)
 
 
+def strings(texts: Texts, least: np.ndarray, window: int, marked: bool = False) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with one anchor: first byte, end, text and anchor of each string they cover.
+
+    ``least`` holds the anchor of each window. With ``marked``, only windows count whose anchor has its lowest bit set.
+    """
+    at = np.flatnonzero(least & _MARK) if marked else np.arange(len(least))
+    owner = texts.owner(at) if marked else np.repeat(np.arange(len(texts.offsets) - 1), np.diff(texts.offsets))[:len(at)]
+    inside = at + window <= texts.offsets[owner + 1]
+    at, owner = at[inside], owner[inside]
+    if not len(at):
+        return at, at, owner, least[:0]
+    anchor = least[at]
+    first = np.flatnonzero(np.r_[True, (at[1:] - at[:-1] != 1) | (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
+    return at[first], at[np.r_[first[1:], len(at)] - 1] + window, owner[first], anchor[first]
+
+
 class Rotations:
     """All rotations of some strings. Rotation i starts at byte i of their concatenation."""
 
@@ -170,82 +186,92 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
             if len(hashes) < per_window:
                 continue
             least = sliding(hashes | contains(shared, hashes), per_window, np.minimum)
-            at = np.flatnonzero(least & _MARK)
-            owner = texts.owner(at)
-            at = at[inside := at + window <= texts.offsets[owner + 1]]
-            if not len(at):
+            begins, ends, owner, anchor = strings(texts, least, window, marked=True)
+            if not len(begins):
                 continue
-            owner = owner[inside]
-            new = np.r_[True, (np.diff(at) != 1) | (least[at[1:]] != least[at[:-1]]) | (owner[1:] != owner[:-1])]
-            first = np.flatnonzero(new)
-            begins, ends = at[first], at[np.r_[first[1:], len(at)] - 1] + window
-            digests, holder = run_hashes(byte_values(texts), begins, ends), ids[start + owner[first]]
+            digests, holder = run_hashes(byte_values(texts), begins, ends), ids[start + owner]
             _, one, group = np.unique(digests, return_index=True, return_inverse=True)
             low, high = np.full(len(one), np.iinfo(np.int64).max), np.full(len(one), np.iinfo(np.int64).min)
             np.minimum.at(low, group, holder)
             np.maximum.at(high, group, holder)
             sizes = (ends - begins)[one]
-            parts.append((least[begins[one]], digests[one], low, high, as_array(texts.data[ranges(begins[one], sizes)], np.r_[0, np.cumsum(sizes)])))
+            parts.append((anchor[one], digests[one], low, high, as_array(texts.data[ranges(begins[one], sizes)], np.r_[0, np.cumsum(sizes)])))
         if not parts:
             return
-        keys, digests, low, high, strings = zip(*parts)
-        keys, digests, low, high, strings = *map(np.concatenate, (keys, digests, low, high)), pa.concat_arrays(strings)
+        *numbers, pieces = zip(*parts)
+        keys, digests, low, high = map(np.concatenate, numbers)
         order = np.lexsort((digests, keys))
         keys, digests, low, high = keys[order], digests[order], low[order], high[order]
         one = np.flatnonzero(np.r_[True, (digests[1:] != digests[:-1]) | (keys[1:] != keys[:-1])])
-        keys, low, high, strings = keys[one], np.minimum.reduceat(low, one), np.maximum.reduceat(high, one), strings.take(pa.array(order[one]))
-        for bucket, a, b in bucket_edges(buckets, keys):
-            part = as_texts(strings.slice(a, b - a))
-            yield {"chunk": chunk, "bucket": bucket, "keys": part.data.tobytes(), "extra": [pack(np.diff(part.offsets)), pack(low[a:b]), pack(high[a:b])]}
+        keys, low, high, pieces = keys[one], np.minimum.reduceat(low, one), np.maximum.reduceat(high, one), pa.concat_arrays(pieces).take(pa.array(order[one]))
+        for bucket, a, b in bucket_edges(buckets * FINER, keys):
+            part = as_texts(pieces.slice(a, b - a))
+            yield {"chunk": chunk, "bucket": bucket, "keys": part.data.tobytes(), "extra": [pack(np.diff(part.offsets)), pack(low[a:b]), pack(high[a:b]), pack(keys[a:b])]}
 
     def earliest(rows: list[dict]):
-        parts = [[unpack(x, np.int64) for x in r["extra"]] for r in rows]
         data = np.frombuffer(b"".join(r["keys"] for r in rows), dtype=np.uint8)
-        sizes, low, high = map(np.concatenate, zip(*parts))
-        sender = np.repeat(np.arange(len(rows)), [len(p[0]) for p in parts])
+        sizes, low, high, anchor = map(np.concatenate, zip(*([unpack(x, np.int64) for x in r["extra"]] for r in rows)))
+        sender = np.repeat(np.arange(len(rows)), [len(r["extra"][0]) // 8 for r in rows])
         begins = np.r_[0, np.cumsum(sizes)[:-1]]
-        values = byte_values(Texts(data, np.array([0, len(data)])))
-        _, one, same = np.unique(run_hashes(values, begins, begins + sizes), return_index=True, return_inverse=True)
+        digests = run_hashes(byte_values(Texts(data, np.array([0, len(data)]))), begins, begins + sizes)
+        _, one, same = np.unique(digests, return_index=True, return_inverse=True)
         order = np.argsort(one)  # equal strings count once, in the first shard that has them
         one, same = one[order], np.argsort(order)[same]
         owner = np.full(len(one), np.iinfo(np.int64).max)
         np.minimum.at(owner, same, low)
-        first = earliest_owners(data[ranges(begins[one], sizes[one])], sizes[one], sender[one] * min(MOST_SHARDS, len(rows)) // len(rows), owner, window)
-
-        count = sizes - window + 1
-        mine = ranges(np.r_[0, np.cumsum(count[one])[:-1]][same], count)
-        late = np.flatnonzero(first[mine] < np.repeat(high, count))
-        at, first, source = ranges(begins, count)[late], first[mine][late], np.repeat(sender, count)[late]
-        keys, checks = (run_hashes(values, at, at + window, base) for base in BASES)
-        edges = np.searchsorted(source, np.arange(len(rows) + 1))
-        for r, a, b in zip(rows, edges, edges[1:]):
+
+        _, place, beside = np.unique(anchor[one], return_inverse=True, return_counts=True)
+        busy = np.flatnonzero(beside[place] > 1)
+        count = sizes[one] - window + 1
+        spans = [(np.arange(len(one)), np.zeros(len(one), np.int64), count, owner)]
+        if len(busy):
+            some = one[busy]
+            first = earliest_owners(data[ranges(begins[some], sizes[some])], sizes[some], sender[some] * min(MOST_SHARDS, len(rows)) // len(rows), owner[busy], window)
+            which, at = np.repeat(busy, count[busy]), ranges(np.zeros(len(busy), np.int64), count[busy])
+            new = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (first[1:] != first[:-1])])
+            alone = beside[place] == 1
+            spans = [tuple(x[alone] for x in spans[0]), (which[new], at[new], at[np.r_[new[1:], len(at)] - 1] + 1, first[new])]
+        which, start, stop, first = map(np.concatenate, zip(*spans))
+        order = np.argsort(which, kind="stable")
+        start, stop, first = start[order], stop[order], first[order]
+        edges = np.searchsorted(which[order], np.arange(len(one) + 1))
+
+        found = np.diff(edges)[same]
+        span, string = ranges(edges[same], found), np.repeat(np.arange(len(same)), found)
+        late = first[span] < high[string]
+        span, string = span[late], string[late]
+        limits = np.searchsorted(sender[string], np.arange(len(rows) + 1))
+        for r, a, b in zip(rows, limits, limits[1:]):
             if a < b:
-                yield {"chunk": r["chunk"], "bucket": r["bucket"], "keys": pack(keys[a:b]), "extra": [pack(checks[a:b]), pack(first[a:b])]}
+                yield {"chunk": r["chunk"], "bucket": r["bucket"], "keys": pack(digests[string[a:b]]), "extra": [pack(x[span[a:b]]) for x in (start, stop, first)]}
 
     def remove(chunk: int, rows: pa.Table, returned: list[dict]) -> pa.Table:
-        none = (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        keys, checks, first = map(np.concatenate, zip(none, *((unpack(r["keys"]), *unpack_each(r["extra"])) for r in returned)))
-        keys, checks, first, _ = least_and_most(keys, checks, first, first)
+        none = (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+        keys, start, stop, first = map(np.concatenate, zip(none, *((unpack(r["keys"]), *(unpack(x, np.int64) for x in r["extra"])) for r in returned)))
+        order = np.argsort(keys, kind="stable")
+        keys, start, stop, first = keys[order], start[order], stop[order], first[order]
         ids, out = rows["id"].to_numpy(), []
-        for start, column in slices(rows["text"]):
+        for row, column in slices(rows["text"]):
             texts = as_texts(column)
             change = np.zeros(len(texts.data) + 1, dtype=np.int64)
             if len(keys) and len(texts.data) >= window:
-                values, at = byte_values(texts), np.arange(len(texts.data) - window + 1)
-                own = run_hashes(values, at, at + window)
-                at = np.flatnonzero(contains(keys, own))
-                owner = texts.owner(at)
-                place = locate(keys, checks, own[at], run_hashes(values, at, at + window, BASES[1]))
-                at = at[(place >= 0) & (first[place] < ids[start + owner]) & (at + window <= texts.offsets[owner + 1])]
-                change[at] += 1
-                change[at + window] -= 1
+                begins, ends, owner, _ = strings(texts, sliding(anchor_hashes(texts), per_window, np.minimum), window)
+                own = run_hashes(byte_values(texts), begins, ends)
+                some = contains(keys, own)
+                begins, owner, own = begins[some], owner[some], own[some]
+                low = np.searchsorted(keys, own)
+                count = np.searchsorted(keys, own, side="right") - low
+                span, string = ranges(low, count), np.repeat(np.arange(len(own)), count)
+                span, string = (x[first[span] < ids[row + owner[string]]] for x in (span, string))
+                np.add.at(change, begins[string] + start[span], 1)
+                np.add.at(change, begins[string] + stop[span] - 1 + window, -1)
             gone = np.cumsum(change[:-1]) > 0
             begins = gone & ~np.r_[False, gone[:-1]]
             edge = texts.offsets[:-1][np.diff(texts.offsets) > 0]
             begins[edge] = gone[edge]
             total = lambda flags: np.diff(np.r_[0, np.cumsum(flags)][texts.offsets])
             out.append(pa.table({
-                "id": ids[start:start + len(column)], "n_bytes": np.diff(texts.offsets), "n_removed": total(gone), "n_spans": total(begins),
+                "id": ids[row:row + len(column)], "n_bytes": np.diff(texts.offsets), "n_removed": total(gone), "n_spans": total(begins),
                 "kept": as_array(texts.data[~gone], np.r_[0, np.cumsum(~gone)][texts.offsets]).cast(pa.binary())}))
         return pa.concat_tables(out)
 
