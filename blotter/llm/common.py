@@ -34,3 +34,9 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     A join gives the same rows either way; beyond the bound Spark shuffles both sides.
     """
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows whose id is among ``ids`` (one column); a null there drops rows without an id."""
+    found = broadcast_if_small(stored(ids.toDF("dropped_id").distinct())).alias("f")
+    return docs.alias("d").join(found, F.col(f"d.`{id_col}`").eqNullSafe(F.col("f.dropped_id")), "left_anti")

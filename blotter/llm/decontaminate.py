@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import broadcast_if_small, stored, text_of
+from blotter.llm.common import broadcast_if_small, stored, text_of, without_ids
 
 WINDOW_WORDS, ANCHOR_WORDS = 8, 5
 #: Share of an item's windows that a document must hold.
@@ -94,5 +94,4 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that hold a passage of a benchmark item; the columns stay as they are."""
-    found = stored(benchmark_matches(docs, items, id_col, text_col).select(F.col(id_col).alias("doc")).distinct())
-    return docs.alias("d").join(broadcast_if_small(found).alias("f"), F.col(f"d.{id_col}").eqNullSafe(F.col("f.doc")), "left_anti")
+    return without_ids(docs, benchmark_matches(docs, items, id_col, text_col).select(id_col), id_col)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import stored
+from blotter.llm.common import stored, without_ids
 from blotter.llm.components import connected_components
 from blotter.llm.exchange import FLAGS, Chunks, contains, pack, real_id, send, unpack
 from blotter.llm.hashing import BASES, run_hashes, slices, words_of
@@ -199,3 +199,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     joined_up = docs_sets.where("set is not null").select("id", "n", "set").join(found, ["set", "n"]).select("id", "n", "component_id")
     alone = docs_sets.where("set is null").select("id", "n", F.col("id").alias("component_id"))
     return joined_up.unionByName(alone).select(real_id(id_col), F.col("n").alias("n_shingles"), real_id("component_id", "component_id"))
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest id. Rows without an id all stay."""
+    groups = near_copy_groups(docs, id_col, text_col, width, percent)
+    return without_ids(docs, groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col)

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, decontaminate, exact_dedup, html_text, ngram_join, pii, substring_dedup, suffix_dedup, toxicity
-from blotter.llm.common import read_table
+from blotter.llm import bpe, decontaminate, exact_dedup, html_text, ngram_join, pii, substring_dedup, suffix_dedup, token_rollups, toxicity
+from blotter.llm.common import read_table, stored, text_of
+from blotter.session import run_folder
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,20 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document stand in strings that an earlier document has, and what is left."""
     kept = suffix_dedup.drop_repeated_strings(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, of the corpus without exact copies.
+
+    One batch inserts every document. A second one deletes those whose text a document with a larger id has too.
+    """
+    ranks = rank_file()
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", F.lit(os.path.basename(ranks)).alias("tokenizer"), F.sha2(text_of("text"), 256).alias("digest"), "text")
+    counts = stored(bpe.encode_documents(docs, bpe.read_ranks(spark, ranks)).select("row.*", F.size("ids").cast("long").alias("n_tokens")))
+    latest = counts.groupBy("digest").agg(F.max("doc_id").alias("latest"))
+    copies = counts.join(latest, "digest").where(F.col("doc_id") < F.col("latest"))
+    rollup = token_rollups.TokenRollup(spark, run_folder(spark, "token-totals"))
+    rollup.commit("load", token_rollups.changes(None, counts))
+    rollup.commit("drop-copies", token_rollups.changes(copies, None))
+    return rollup.totals()

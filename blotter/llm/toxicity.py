@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import stored, text_of
+from blotter.llm.common import stored, text_of, without_ids
 
 #: Common insults, in lower case.
 INSULTS = frozenset("""
@@ -118,3 +118,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         grown.transform(known.where("calibrates")).select("label", raw))
     scored = calibrated.transform(grown.transform(vector.transform(rows)).select(id_col, raw))
     return scored.select(id_col, F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """``docs`` without those that score ``threshold`` or more; the columns stay as they are. Rows that share an id go together."""
+    return without_ids(docs, score_toxicity(docs, labels, id_col, text_col).where(F.col("score") >= threshold).select(id_col), id_col)
