@@ -94,17 +94,18 @@ def toxicity_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", trees: int = 20, depth: int = 4) -> DataFrame:
+                   label_col: str = "toxic", trees: int = 20, depth: int = 4, lexicon_docs: int = 20_000) -> DataFrame:
     """``id_col`` and ``score`` (0 to 1) of every row of ``docs``, learned from ``labels`` (``id_col``, ``label_col``).
 
-    Half of the labelled documents find insults, three eighths grow the trees, and the rest calibrate
+    Half of the labelled documents, but at most ``lexicon_docs``, find insults, three eighths grow the trees, and the rest calibrate
     their scores. An id that is labelled more than once counts as toxic if any of its labels says so.
     Where the labels hold only one class, or none, nothing can be learned: every score is then the
     share of toxic labels, or 0.
     """
     truth = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("double").alias("label"))
     part = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(8))
-    insults = INSULTS | learn_insults(docs.select(id_col, text_col).join(truth.where(part < 4), id_col), text_col)
+    chosen = truth.where(part < 4).orderBy(F.xxhash64(F.col(id_col).cast("string"), F.lit(1)), id_col).limit(lexicon_docs)
+    insults = INSULTS | learn_insults(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col), text_col)
     rows = stored(toxicity_features(docs, id_col, text_col, insults))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     known = stored(vector.transform(rows.join(truth.where(part >= 4), id_col)).select("features", "label", (part == 4).alias("calibrates")))
