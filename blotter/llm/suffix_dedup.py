@@ -73,12 +73,23 @@ def strings(texts: Texts, least: np.ndarray, window: int, marked: bool = False)
     return at[first], at[np.r_[first[1:], len(at)] - 1] + window, owner[first], anchor[first]
 
 
+def string_digests(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, most_bytes: int = 1 << 20) -> np.ndarray:
+    """Hashes of strings that lie one after another in ``data``, worked out a megabyte at a time."""
+    cuts = np.unique(np.searchsorted(begins, np.arange(0, len(data), most_bytes)))
+    found = []
+    for a, b in zip(cuts, np.r_[cuts[1:], len(begins)]):
+        if a < b:
+            low, high = begins[a], ends[b - 1]
+            found.append(run_hashes(byte_values(Texts(data[low:high], np.array([0, high - low]))), begins[a:b] - low, ends[a:b] - low))
+    return np.concatenate(found)
+
+
 class Rotations:
     """All rotations of some strings. Rotation i starts at byte i of their concatenation."""
 
     def __init__(self, data: np.ndarray, sizes: np.ndarray):
-        self.data, self.sizes = data, np.repeat(sizes, sizes)
-        self.starts = np.repeat(np.r_[0, np.cumsum(sizes)[:-1]], sizes)
+        self.data, self.sizes = data, np.repeat(sizes.astype(np.int32), sizes)
+        self.starts = np.repeat(np.r_[0, np.cumsum(sizes)[:-1]].astype(np.int32), sizes)
 
     def shifted(self, at: np.ndarray, by: int) -> np.ndarray:
         """The rotations ``by`` bytes further on in the same string."""
@@ -86,7 +97,7 @@ class Rotations:
 
     def symbols(self, width: int) -> np.ndarray:
         """The first ``width`` bytes of each rotation, as a number."""
-        at = np.arange(len(self.data))
+        at = np.arange(len(self.data), dtype=np.int32)
         code = self.data.astype(np.uint32)
         for k in range(1, width):
             code = (code << np.uint32(8)) | self.data[self.shifted(at, k)]
@@ -94,13 +105,13 @@ class Rotations:
 
     def sort(self, width: int) -> np.ndarray:
         """The rotations in the order of their first ``width`` bytes, by doubling ranks."""
-        at = np.arange(len(self.data))
+        at = np.arange(len(self.data), dtype=np.int32)
         rank, done = np.unique(self.symbols(2), return_inverse=True)[1].astype(np.uint64), 2
         while done < width:
             step = min(done, width - done)
             rank = np.unique((rank << np.uint64(32)) | rank[self.shifted(at, step)], return_inverse=True)[1].astype(np.uint64)
             done += step
-        return np.argsort(rank, kind="stable")
+        return np.argsort(rank, kind="stable").astype(np.int32)
 
 
 def merge_transforms(rotations: Rotations, shards: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +138,7 @@ def merge_transforms(rotations: Rotations, shards: list[np.ndarray], width: int)
         order = np.argsort(merged, kind="stable")
         source, merged, interval = source[order], merged[order], interval[order]
         interval = np.cumsum(np.r_[False, (merged[1:] != merged[:-1]) | (interval[1:] != interval[:-1])], dtype=np.int32)
-    placed = np.empty(len(rows), dtype=np.int64)
+    placed = np.empty(len(rows), dtype=np.int32)
     placed[np.argsort(source, kind="stable")] = rows
     return placed, interval
 
@@ -143,7 +154,7 @@ def earliest_owners(data: np.ndarray, sizes: np.ndarray, shard: np.ndarray, owne
     shards = []
     for a, b in zip(limits, limits[1:]):
         some = slice(np.searchsorted(edges, a), np.searchsorted(edges, b))
-        shards.append(a + Rotations(data[a:b], sizes[some]).sort(width))
+        shards.append(np.int32(a) + Rotations(data[a:b], sizes[some]).sort(width))
     rows, interval = merge_transforms(rotations, shards, width)
     whole = rows - rotations.starts[rows] + width <= rotations.sizes[rows]
     rows, interval = rows[whole], interval[whole]
@@ -213,7 +224,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         sizes, low, high, anchor = map(np.concatenate, zip(*([unpack(x, np.int64) for x in r["extra"]] for r in rows)))
         sender = np.repeat(np.arange(len(rows)), [len(r["extra"][0]) // 8 for r in rows])
         begins = np.r_[0, np.cumsum(sizes)[:-1]]
-        digests = run_hashes(byte_values(Texts(data, np.array([0, len(data)]))), begins, begins + sizes)
+        digests = string_digests(data, begins, begins + sizes)
         _, one, same = np.unique(digests, return_index=True, return_inverse=True)
         order = np.argsort(one)  # equal strings count once, in the first shard that has them
         one, same = one[order], np.argsort(order)[same]
