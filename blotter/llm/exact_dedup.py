@@ -29,41 +29,42 @@ FANOUT = 16
 
 
 class ContentTable:
-    """An open-addressing hash table from complete texts to group numbers, with linear probing."""
+    """An open-addressing hash table, with linear probing, from complete texts to group numbers.
 
-    def __init__(self, expected: int):
-        self.slots = [-1] * (1 << max(4, (2 * expected).bit_length()))
-        self.texts: list[str] = []
-        self.digests: list[bytes] = []
+    It holds row numbers of ``texts``; a text is only looked at when another one has the same digest.
+    """
+
+    def __init__(self, digests: list[str], texts: pa.ChunkedArray):
+        self.slots = [-1] * (1 << max(4, (2 * len(digests)).bit_length()))
+        self.digests, self.texts = digests, texts
+        self.rows: list[int] = []
 
-    def group(self, digest: bytes, text: str) -> int:
-        """The number of the group that holds ``text``; a new one if no equal text was seen."""
-        mask = len(self.slots) - 1
-        at = int.from_bytes(digest[-8:], "big") & mask
+    def group(self, row: int) -> int:
+        """The number of the group that holds the text of ``row``; a new one if no equal text was seen."""
+        mask, digest = len(self.slots) - 1, self.digests[row]
+        at = int(digest[-12:], 16) & mask
         while (held := self.slots[at]) >= 0:
-            if self.digests[held] == digest and self.texts[held] == text:
+            other = self.rows[held]
+            if self.digests[other] == digest and self.texts[other].as_py() == self.texts[row].as_py():
                 return held
             at = (at + 1) & mask
-        self.slots[at] = len(self.texts)
-        self.texts.append(text)
-        self.digests.append(digest)
+        self.slots[at] = len(self.rows)
+        self.rows.append(row)
         return self.slots[at]
 
 
 def combine(rows: pa.Table) -> pa.Table:
     """One row for each distinct text: the one with the largest id (null is smallest), with the
     number of rows it stands for."""
-    if not rows.num_rows:
+    table = ContentTable(rows["digest"].cast(pa.string()).to_pylist(), rows["text"])
+    groups = np.fromiter(map(table.group, range(rows.num_rows)), dtype=np.int64, count=rows.num_rows)
+    if len(table.rows) == rows.num_rows:
         return rows
-    digests, texts = rows["digest"].to_pylist(), rows["text"].to_pylist()
-    table = ContentTable(len(texts))
-    groups = np.fromiter(map(table.group, digests, texts), dtype=np.int64, count=len(texts))
-    sizes = np.zeros(len(table.texts), dtype=np.int64)
+    sizes = np.zeros(len(table.rows), dtype=np.int64)
     np.add.at(sizes, groups, rows["group_size"].to_numpy())
     order = pc.sort_indices(pa.table({"g": groups, "i": rows["id"]}),
                             sort_keys=[("g", "ascending"), ("i", "descending")], null_placement="at_end").to_numpy()
-    first = order[np.r_[True, np.diff(groups[order]) > 0]]
-    best = rows.take(pa.array(first))
+    best = rows.take(pa.array(order[np.r_[True, np.diff(groups[order]) > 0]]))
     return best.set_column(best.schema.get_field_index("group_size"), "group_size", pa.array(sizes))
 
 
