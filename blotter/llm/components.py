@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("b"))
         small = large.join(least.withColumnRenamed("b", "least"), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(small.unionByName(least).distinct())

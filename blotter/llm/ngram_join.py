@@ -4,8 +4,9 @@
    intersection, so a document with too few shared ones has no partner and is done.
 2. Equal sets become one. The sets that remain are ordered by how rare an n-gram is. Two similar sets share
    one of their first few n-grams, their prefixes.
-3. Sets that share a prefix n-gram are first compared with one of them, the one with most shared n-grams:
-   for copies of one original that is the original. Groups whose members are then all connected are done.
+3. Of the sets that share a prefix n-gram, the one with the most common n-grams is the centre: for copies of one
+   original that is the original. Each set is first compared with the centre it meets most often. Groups whose
+   members are then all linked to one centre are done.
 4. What is left, joined where groups have a set in common, goes through prefix trees that hold the sets with frequent
    n-grams first. A walk down a tree counts the overlap with all members at once, so sets with a common beginning share
    that work, and leaves a path once no member can reach the similarity with the n-grams that remain.
@@ -176,13 +177,13 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     heads = stored(sets.select("set", "n", "weight", F.explode(F.slice("grams", F.lit(1), F.size("grams") - need + 1)).alias("gram")))
     centres = heads.groupBy("gram").agg(F.max_by(F.struct("set", "n"), F.struct("weight", "set")).alias("centre"), F.count("set").alias("members")).where("members > 1")
-    pairs = heads.join(centres, "gram").where((F.col("set") != F.col("centre.set")) & similar(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent)).select(
-        F.col("set").alias("a"), F.col("centre.set").alias("b")).distinct()
+    pairs = heads.join(centres, "gram").where((F.col("set") != F.col("centre.set")) & similar(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent)).groupBy(
+        F.col("set").alias("a")).agg(F.mode("centre.set").alias("b"))
     plain = sets.select("set", "n", "grams")
     sides = pairs.join(plain.toDF("a", "n_a", "grams_a"), "a").join(plain.toDF("b", "n_b", "grams_b"), "b")
     links = stored(sides.where(similar(F.size(F.array_intersect("grams_a", "grams_b")), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
 
-    known = heads.select("set", "gram").join(connected_components(links).withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    known = heads.select("set", "gram").join(links.toDF("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     open_groups = known.groupBy("gram").agg(F.min("set").alias("first"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     clusters = stored(connected_components(known.join(open_groups, "gram").select(F.col("set").alias("a"), F.col("first").alias("b"))).toDF("set", "cluster"))
     blocks = F.ceil(F.col("members") / group_sets).cast("int")
