@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.llm.common import text_of
 
 #: Bytes of text in a chunk. More fit larger executors and make fewer, larger rows.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: The low bits of a key are free for flags. TWICE: several documents or places have the key.
 FLAGS, TWICE = np.uint64(0xFFFF), np.uint64(2)
 #: Stands for a null id.
@@ -85,7 +85,9 @@ def send(buckets: int, chunk: int, keys: np.ndarray, *extra: np.ndarray) -> Iter
 def table(rows: Iterator[dict]) -> pa.Table:
     """Packed rows as an Arrow table."""
     schema = pa.schema([("chunk", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("extra", pa.list_(pa.binary()))])
-    return pa.Table.from_pylist(list(rows), schema=schema)
+    made = pa.Table.from_pylist(list(rows), schema=schema)
+    pa.default_memory_pool().release_unused()
+    return made
 
 
 def merge_flags(keys: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@
    intersection, so a document with too few shared ones has no partner and is done.
 2. Equal sets become one. The sets that remain are ordered by how rare an n-gram is. Two similar sets share
    one of their first few n-grams, their prefixes.
-3. Of the sets that share a prefix n-gram, the one with the most common n-grams is the centre: for copies of one
+3. Of many sets that share a prefix n-gram, the one with the most common n-grams is the centre: for copies of one
    original that is the original. Each set is first compared with the centre it meets most often. Groups whose
    members are then all linked to one centre are done.
 4. What is left, joined where groups have a set in common, goes through prefix trees that hold the sets with frequent
@@ -28,6 +28,8 @@ from blotter.llm.exchange import FLAGS, Chunks, contains, pack, real_id, send, u
 from blotter.llm.hashing import BASES, run_hashes, slices, words_of
 
 GROUP_SETS = 1000
+#: Sets that share a prefix n-gram, from which they are first compared with a centre. Smaller groups go straight to their tree.
+CENTRE_FROM = 50
 
 
 def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +178,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.min("id").alias("least_id"), F.first("weight").alias("weight"), F.first("grams").alias("grams")))
 
     heads = stored(sets.select("set", "n", "weight", F.explode(F.slice("grams", F.lit(1), F.size("grams") - need + 1)).alias("gram")))
-    centres = heads.groupBy("gram").agg(F.max_by(F.struct("set", "n"), F.struct("weight", "set")).alias("centre"), F.count("set").alias("members")).where("members > 1")
+    centres = heads.groupBy("gram").agg(F.max_by(F.struct("set", "n"), F.struct("weight", "set")).alias("centre"), F.count("set").alias("members")).where(F.col("members") >= CENTRE_FROM)
     pairs = heads.join(centres, "gram").where((F.col("set") != F.col("centre.set")) & similar(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent)).groupBy(
         F.col("set").alias("a")).agg(F.mode("centre.set").alias("b"))
     plain = sets.select("set", "n", "grams")

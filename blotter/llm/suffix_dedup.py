@@ -22,7 +22,7 @@ from blotter.llm.hashing import Texts, as_array, as_texts, byte_values, rolling_
 
 WINDOW_BYTES, ANCHOR_BYTES = 50, 24
 #: Buckets of strings for each bucket of anchors: a string takes some hundred bytes of memory for each of its own.
-FINER = 16
+FINER = 8
 #: Shards that are merged in one bucket; the strings of further chunks join them.
 MOST_SHARDS = 256
 _MARK = np.uint64(1)
