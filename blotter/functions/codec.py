@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from blotter.schema import HEADER_OF, MESSAGE_FIELDS
 
+# Epoch milliseconds up to the year 9999; a time beyond them reads as NULL.
+MOST_MILLIS = 253_402_300_799_999
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
@@ -100,7 +102,8 @@ def incident_fields(variant) -> list[Column]:
         elif kind == "int":
             c = integral_value(fv, "int")
         elif kind == "millis":
-            c = F.when(is_number(fv), F.timestamp_millis(F.try_variant_get(fv, "$", "decimal(38,9)").try_cast("long")))
+            millis = F.try_variant_get(fv, "$", "decimal(38,9)").try_cast("long")
+            c = F.when(is_number(fv) & millis.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(millis))
         else:
             c = F.try_variant_get(fv, "$", "string")
         out.append(c.alias(column))

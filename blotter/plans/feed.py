@@ -30,14 +30,14 @@ SHARDS = 4
 def build_incident_feed(spark: SparkSession, data_dir: str, seed: int = 0, shards: int = SHARDS,
                         start: dt.datetime = FEED_START, lo_minutes: int = 30, hi_minutes: int = 90) -> DataFrame:
     """One message per watched incident row with a valid occurrence time and a
-    simulated report time after ``start``: incident_id, shard_id, report_ts and
+    simulated report time after ``start`` (UTC): incident_id, shard_id, report_ts and
     the JSON ``value``."""
     rows = parse_incident_fields(read_incidents(spark, data_dir), keep_all=True)
     rows = rows.where(F.col("category").isNotNull() & is_watched(F.col("category"))
                       & F.col("occurred_ts").isNotNull())
     key = [F.col(c) for c in INCIDENT_NAMES]
     rows = rows.withColumn("report_ts", delay_timestamp(F.col("occurred_ts"), seed, key, lo_minutes, hi_minutes))
-    rows = rows.where(F.col("report_ts") > F.lit(start))
+    rows = rows.where(F.col("report_ts") > F.timestamp_seconds(F.lit(int(start.replace(tzinfo=dt.timezone.utc).timestamp()))))
     rows = rows.withColumn("shard_id", F.pmod(seeded_unit_hash(seed, "shard", *key), F.lit(shards)).cast("int"))
     return rows.select("incident_id", "shard_id", "report_ts", encode_incident().alias("value"))
 

@@ -41,7 +41,7 @@ def split_fields(line: Column) -> Column:
 
 
 def _clean(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _typed(text: Column, name: str, dtype: T.DataType) -> tuple[Column, Column | None]:
