@@ -366,15 +366,17 @@ SELECT rank, cell_lat, cell_lon, count, count / (SELECT sum(count) FROM c) AS sh
 
 
 def heatmap_sample_points(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
-    """About ``n`` random near incident points (each kept with probability min(1, n/N))."""
+    """About ``n`` random near incident points (each kept with probability min(1, n/N)).
+
+    A seeded hash of the row decides, so a seed gives the same rows on any cluster; equal rows stay or go together."""
     pts = incidents_near_places(spark, data_dir).select("incident_id", "lat", "lon")
-    return sample_about(pts, n, seed)
+    return sample_about(pts, n, seed, key=pts.columns)
 
 
 def watched_sample_points(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """A Bernoulli sample of near assaults, burglaries and robberies."""
+    """A Bernoulli sample of near assaults, burglaries and robberies, decided by a seeded hash of the row."""
     pts = _watched_near(spark, data_dir).select("incident_id", "category", "lat", "lon")
-    return sample_fraction(pts, fraction, seed)
+    return sample_fraction(pts, fraction, seed, key=pts.columns)
 
 
 # --- per place ---------------------------------------------------------------------------------
