@@ -1,31 +1 @@
 """Column -> Column expressions shared by batch and streaming jobs."""
-
-from blotter.functions.codec import (
-    category_key,
-    decode_reason,
-    incident_fields,
-    payload_variant,
-    decode_payload,
-    encode_incident,
-    format_metric,
-    json_field,
-)
-from blotter.functions.geo import distance, grid_cell, min_distance, nearest_anchor, parse_point, split_point
-from blotter.functions.temporal import (
-    delay_timestamp,
-    event_timestamp,
-    hour_bin,
-    parse_date,
-    period_label,
-    seeded_uniform,
-    utc_date,
-    year_month,
-)
-from blotter.functions.text import contains_any, is_watched
-
-__all__ = [
-    "category_key", "contains_any", "decode_payload", "decode_reason", "incident_fields", "payload_variant", "delay_timestamp",
-    "distance", "encode_incident", "event_timestamp", "format_metric", "grid_cell", "hour_bin",
-    "is_watched", "json_field", "min_distance", "nearest_anchor", "parse_date", "parse_point",
-    "period_label", "seeded_uniform", "split_point", "utc_date", "year_month",
-]

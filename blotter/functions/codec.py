@@ -1,13 +1,15 @@
 """Message payloads: UTF-8 bytes to JSON to typed fields, and rows back to JSON.
 
-Decoding parses each payload once into Spark's VARIANT type and reads fields
-from it by exact name, so that the JSON type of every field is known: a
-message is judged by the types it actually carries ("25" is text, 25.0 is a
-number), and nothing raises on broken input.
+A payload is parsed once, into one VARIANT for each field that is asked for, so
+that the JSON type of a field is known: a message is judged by the types it
+actually carries ("25" is text, 25.0 is a number), and nothing raises on broken
+input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +30,25 @@ def decode_payload(value) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_payload(text) -> Column:
-    """Text to a VARIANT; NULL when the text is not exactly one JSON value."""
-    return F.try_parse_json(_col(text))
+def parse_payload(value, names: Iterable[str]) -> Column:
+    """Message bytes to a struct of ``fields``, the top-level fields ``names`` as VARIANTs, and ``end``.
+
+    The text is wrapped in an object whose last field is the text's own hash. The
+    parser reaches that hash only if the text is one complete JSON value, which
+    :func:`is_json` checks; junk or a second value after the first one fails.
+    ``fields`` is NULL when the value is no object. Of a repeated field the last
+    one counts. Compute the struct once per row (its own column).
+    """
+    text = decode_payload(value)
+    wrapped = F.concat(F.lit('{"fields":'), text, F.lit(',"end":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(wrapped, f"fields struct<{fields}>, end long", strict)
+
+
+def is_json(value, parsed) -> Column:
+    """Whether the bytes behind ``parsed`` are the UTF-8 text of exactly one JSON value."""
+    return F.coalesce(_col(parsed)["end"] == F.xxhash64(decode_payload(value)), F.lit(False))
 
 
 def json_type(variant) -> Column:
@@ -38,14 +56,9 @@ def json_type(variant) -> Column:
     return F.schema_of_variant(_col(variant))
 
 
-def field(variant, name: str) -> Column:
-    """The value of one top-level field, found by exact name (names may hold blanks)."""
-    return F.try_variant_get(_col(variant), f"$['{name}']", "variant")
-
-
-def json_field(text, name: str) -> Column:
-    """One top-level field of a JSON text by exact name, as text; NULL when absent."""
-    return F.get_json_object(_col(text), f"$['{name}']")
+def field(parsed, name: str) -> Column:
+    """One of the fields of a parsed payload, by exact name (names may hold blanks)."""
+    return _col(parsed)["fields"][name]
 
 
 def is_number(v) -> Column:
@@ -55,8 +68,9 @@ def is_number(v) -> Column:
 def integral_value(v, to_type: str = "int") -> Column:
     """The integer value of a JSON number (25.0 gives 25); NULL for non-integral
     numbers, text, null, or values out of the range of ``to_type``."""
-    dec = F.try_variant_get(v, "$", "decimal(38,9)")
-    return F.when(is_number(v) & (dec == F.floor(dec)), dec.try_cast(to_type))
+    digits, double = F.try_variant_get(v, "$", "string"), F.try_variant_get(v, "$", "double")
+    whole = digits.rlike(r"^-?\d+(\.0*)?$") | (digits.contains("E") & (double == F.floor(double)))
+    return F.when(is_number(v) & whole, F.try_variant_get(v, "$", to_type))
 
 
 def text_value(v) -> Column:
@@ -64,59 +78,44 @@ def text_value(v) -> Column:
     return F.when(json_type(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
-def payload_variant(value) -> Column:
-    """Message bytes to a VARIANT: NULL when the bytes are not UTF-8 or the text
-    is not exactly one JSON value. Compute it once per row (its own column)."""
-    text = _col(value).cast("string")
-    return F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), parse_payload(text))
-
-
-def decode_reason(value, variant) -> Column:
+def decode_reason(value, parsed) -> Column:
     """NULL for a decodable message, else the first failure: ``not_utf8``,
     ``not_json``, ``not_object`` or ``missing_key`` (no integral 'DR Number' or
     no numeric 'Stream Time')."""
     text = _col(value).cast("string")
-    v = _col(variant)
-    is_obj = F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
-    dr = integral_value(field(v, "DR Number"), "long")
-    st = is_number(field(v, "Stream Time"))
+    number, time = integral_value(field(parsed, "DR Number"), "long"), is_number(field(parsed, "Stream Time"))
     return (
-        F.when(text.isNull(), F.lit("not_json"))
-        .when(~F.coalesce(F.is_valid_utf8(text), F.lit(False)), F.lit("not_utf8"))
-        .when(v.isNull(), F.lit("not_json"))
-        .when(~is_obj, F.lit("not_object"))
-        .when(dr.isNull() | ~st, F.lit("missing_key"))
+        F.when(text.isNotNull() & ~F.is_valid_utf8(text), F.lit("not_utf8"))
+        .when(~is_json(value, parsed), F.lit("not_json"))
+        .when(_col(parsed)["fields"].isNull(), F.lit("not_object"))
+        .when(number.isNull() | ~time, F.lit("missing_key"))
     )
 
 
-def incident_fields(variant) -> list[Column]:
-    """Typed incident columns read from a message VARIANT, by exact field name:
-    integral numbers as integers (25.0 gives 25, 25.5 gives NULL), texts as
-    they are, 'Stream Time' as epoch milliseconds. Missing fields give NULL."""
-    v = _col(variant)
+def incident_fields(parsed, columns: Iterable[str] | None = None) -> list[Column]:
+    """Typed incident columns (``columns``, or all) of a parsed message: integral
+    numbers as integers (25.0 gives 25, 25.5 gives NULL), texts as they are,
+    'Stream Time' as epoch milliseconds. Missing fields give NULL."""
     out = []
     for name, column, kind in MESSAGE_FIELDS:
-        fv = field(v, name)
-        if kind == "long":
-            c = integral_value(fv, "long")
-        elif kind == "int":
-            c = integral_value(fv, "int")
+        if columns is not None and column not in columns:
+            continue
+        value = field(parsed, name)
+        if kind in ("int", "long"):
+            c = integral_value(value, kind)
         elif kind == "millis":
-            millis = F.try_variant_get(fv, "$", "decimal(38,9)").try_cast("long")
-            c = F.when(is_number(fv) & millis.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(millis))
+            millis = F.try_variant_get(value, "$", "decimal(38,9)").try_cast("long")
+            c = F.when(is_number(value) & millis.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(millis))
         else:
-            c = F.try_variant_get(fv, "$", "string")
+            c = F.try_variant_get(value, "$", "string")
         out.append(c.alias(column))
     return out
 
 
-def category_key(value) -> Column:
+def category_key(value, parsed) -> Column:
     """'Crime Code Description' as text when the payload is a UTF-8 JSON object
     holding it as a string; NULL otherwise. Never fails on broken payloads."""
-    text = _col(value).cast("string")
-    v = F.when(F.coalesce(F.is_valid_utf8(text), F.lit(False)), parse_payload(text))
-    obj = F.when(F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False)), v)
-    return text_value(field(obj, "Crime Code Description"))
+    return F.when(is_json(value, parsed), text_value(field(parsed, "Crime Code Description")))
 
 
 def encode_incident(report_ts="report_ts", shard_id="shard_id") -> Column:

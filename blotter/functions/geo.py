@@ -8,8 +8,6 @@ great-circle distance would select others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,30 +47,12 @@ def split_point(location) -> Column:
     return F.struct(F.when(ok, lat).alias("lat"), F.when(ok, lon).alias("lon"))
 
 
-def distance(lat, lon, anchor: tuple[float, float]) -> Column:
-    """Planar distance in degrees from (lat, lon) to a constant anchor point."""
-    dlat = _col(lat) - F.lit(float(anchor[0]))
-    dlon = _col(lon) - F.lit(float(anchor[1]))
+def planar_distance(lat, lon, other_lat, other_lon) -> Column:
+    """Planar distance in degrees between two points."""
+    dlat, dlon = _col(lat) - other_lat, _col(lon) - other_lon
     return F.sqrt(dlat * dlat + dlon * dlon)
 
 
-def min_distance(lat, lon, anchors: Sequence[tuple[float, float]]) -> Column:
-    """Distance to the nearest of several constant anchors; NULL for a NULL point."""
-    ds = [distance(lat, lon, a) for a in anchors]
-    return ds[0] if len(ds) == 1 else F.least(*ds)
-
-
-def nearest_anchor(lat, lon, anchors: Sequence[tuple[int, float, float]]) -> Column:
-    """Struct (place_id, distance) of the nearest anchor; ties go to the first
-    anchor in the given order (callers pass them by ascending id)."""
-    ds = [distance(lat, lon, (a_lat, a_lon)) for _, a_lat, a_lon in anchors]
-    best = ds[0] if len(ds) == 1 else F.least(*ds)
-    pick = None
-    for (pid, _, _), d in zip(anchors, ds):
-        pick = F.when(d == best, F.lit(int(pid))) if pick is None else pick.when(d == best, F.lit(int(pid)))
-    return F.struct(pick.alias("place_id"), best.alias("distance"))
-
-
 def grid_cell(value, cell: float) -> Column:
     """Index of the grid cell of a coordinate: floor(value / cell) in double precision."""
     return F.floor(_col(value) / F.lit(float(cell)))

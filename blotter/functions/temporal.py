@@ -75,8 +75,3 @@ def delay_timestamp(ts, seed: int, key_cols, lo: int = 30, hi: int = 90) -> Colu
 def utc_date(ts) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
-def epoch_millis_to_ts(millis) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(_col(millis).cast("long"))

@@ -1,13 +1,11 @@
 """Parsing raw CSV lines into the typed incident table, with quarantine.
 
-The lines come as rows (file_name, line_no, line), so parsing is a narrow
-projection: a regular expression splits each line at commas outside double
-quotes, quotes are stripped and doubled quotes undone, and each column is
-picked by its header name. Files are mapped to their header row with a join
-on file_name whose header side holds one row per file: it is broadcast when
-that count is within a checked bound, so the line side is never shuffled --
-even when one file holds most lines -- and is left to a regular shuffled join
-beyond it.
+The lines come as rows (file_name, line_no, line): a regular expression reads
+the fields of a line from left to right, quotes are stripped and doubled quotes
+undone, and each column is picked by its header name. Lines meet the header of
+their file in a join on file_name. Spark measures the header side and
+broadcasts it while it is small; beyond that, adaptive execution splits the
+lines of a file that holds most of them.
 """
 
 from __future__ import annotations
@@ -18,19 +16,18 @@ from pyspark.sql import types as T
 
 from blotter.schema import INCIDENT_COLUMNS
 
-# Commas followed by an even number of double quotes up to the end of the line.
-# Possessive quantifiers keep the lookahead linear on lines with stray quotes.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A comma and the field behind it: plain runs and quoted runs, in which commas
+# belong to the field. A quote that is never closed runs to the end of the line.
+FIELD = r',((?:[^",]++|"[^"]*+"?+)*+)'
 INTEGER_TEXT = r"^[+-]?\d+$"
 INTEGER_COLUMNS = {"time_occurred", "area_id", "category_code", "victim_age"}
-MAX_BROADCAST_FILES = 100_000
 
 STATUS_GOOD, STATUS_BAD, STATUS_BLANK = "good", "bad", "blank"
 
 
 def split_fields(line: Column) -> Column:
     """A CSV line (final carriage return removed) to its unquoted field texts."""
-    raw = F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
@@ -59,9 +56,6 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     cleaned = lines.withColumn("_text", _clean(F.col("line")))
     headers = cleaned.where(F.col("line_no") == 1).select(
         "file_name", split_fields(F.col("_text")).alias("_header"))
-    n_files = headers.count()
-    if n_files <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
     data = cleaned.where(F.col("line_no") != 1).join(headers, "file_name", "left")
     fields = split_fields(F.col("_text"))
     data = data.withColumn("_f", fields)

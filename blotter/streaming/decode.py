@@ -1,45 +1,49 @@
 """Decoding a message log into incident events, for batch or streaming input.
 
-Each payload is parsed once into a VARIANT column and every field is read from
-it, so decoding stays a single narrow projection inside whole-stage codegen;
-broken messages are classified, never raised.
+Each payload is parsed once, and only the fields asked for are read from it, so
+decoding stays a single narrow projection; broken messages are classified,
+never raised.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.codec import decode_reason, incident_fields, payload_variant
+from blotter.functions.codec import category_key, decode_reason, incident_fields, parse_payload
 from blotter.functions.temporal import utc_date
 from blotter.schema import EVENT_COLUMNS, MESSAGE_FIELDS
 
 QUARANTINE_COLUMNS = ["message_id", "topic_partition", "log_offset", "arrival_ts", "reason", "value"]
 LOG_ORDER = ["arrival_ts", "topic_partition", "log_offset"]
+ENVELOPE = ["message_id", "topic_partition", "log_offset", "arrival_ts", "value"]
+ALL_FIELDS = [column for _, column, _ in MESSAGE_FIELDS]
 
 
-DECODED_FIELDS = ["reason"] + [c for _, c, _ in MESSAGE_FIELDS]
+def decode_log(log: DataFrame, columns: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """Envelope columns, ``reason`` (NULL when good) and the typed incident fields ``columns``.
 
+    A trivial generator on top keeps later filters on ``reason`` from being
+    pushed down into the projection, where they would repeat the parse.
+    """
+    read = [name for name, column, _ in MESSAGE_FIELDS if column in columns or name in ("DR Number", "Stream Time")]
+    parsed = log.select(*ENVELOPE, parse_payload("value", read).alias("_p"))
+    fields = parsed.select(*ENVELOPE, decode_reason("value", "_p").alias("reason"), *incident_fields("_p", columns))
+    names = fields.columns[len(ENVELOPE):]
+    return fields.select(*ENVELOPE, F.inline(F.array(F.struct(*names))))
 
-def decode_log(log: DataFrame) -> DataFrame:
-    """Envelope columns, ``reason`` (NULL when good) and the typed incident fields.
 
-    The payload is parsed once per message into a VARIANT column and the
-    fields are read from it in one code-generated projection. A trivial
-    generator on top keeps later filters on ``reason`` from being pushed down
-    into that projection, where they would repeat the parse.
-    """
-    envelope = ["message_id", "topic_partition", "log_offset", "arrival_ts", "value"]
-    v = F.col("_v")
-    fields = log.withColumn("_v", payload_variant(F.col("value"))).select(
-        *envelope, decode_reason(F.col("value"), v).alias("reason"), *incident_fields(v))
-    barrier = F.inline(F.array(F.struct(*[F.col(c) for c in DECODED_FIELDS])))
-    return fields.select(*envelope, barrier)
+def category_keys(log: DataFrame) -> DataFrame:
+    """``category`` of every message, good or bad; NULL where it can't be read."""
+    parsed = log.select("value", parse_payload("value", ["Crime Code Description"]).alias("_p"))
+    return parsed.select(category_key("value", "_p").alias("category"))
 
 
 def good_events(decoded: DataFrame, keep_log_position: bool = False) -> DataFrame:
-    """Decoded events of good messages (redeliveries included)."""
-    cols = EVENT_COLUMNS + (["topic_partition", "log_offset"] if keep_log_position else [])
+    """Decoded events of good messages (redeliveries included), with the fields that were decoded."""
+    cols = [c for c in EVENT_COLUMNS if c in decoded.columns] + (["topic_partition", "log_offset"] if keep_log_position else [])
     return decoded.where(F.col("reason").isNull()).select(*cols)
 
 
