@@ -13,11 +13,6 @@ from blotter.functions.geo import grid_cell
 from blotter.functions.temporal import year_month
 
 
-def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
-    """One row holding the row count."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "count") -> DataFrame:
     """Rows per distinct key tuple; NULL is a group of its own."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -28,17 +23,6 @@ def with_group_share(df: DataFrame, measure: str, group: Sequence[str], name: st
     return df.withColumn(name, F.col(measure) / F.sum(measure).over(Window.partitionBy(*group)))
 
 
-def with_total_share(df: DataFrame, measure: str, name: str, total: Column | None = None) -> DataFrame:
-    """``measure`` divided by ``total``, or by its sum over the whole (bounded) aggregate."""
-    denom = total if total is not None else F.sum(measure).over(Window.partitionBy())
-    return df.withColumn(name, F.col(measure) / denom)
-
-
-def count_by_hour(df: DataFrame, hour: str = "hour") -> DataFrame:
-    """Hour-of-day histogram; empty hours are absent, NULL hours form a group."""
-    return count_by(df, [hour])
-
-
 def hour_share(df: DataFrame, keys: Sequence[str], hour: int = 12, hour_col: str = "hour") -> DataFrame:
     """Per key: rows in hour ``hour``, all rows, and their ratio; keys never seen
     in that hour are absent. One aggregate pass, no join."""

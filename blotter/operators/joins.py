@@ -22,15 +22,6 @@ def attach_columns(df: DataFrame, others: Sequence[DataFrame], key: str) -> Data
     return out
 
 
-def join_counts(part: DataFrame, total: DataFrame, keys: Sequence[str],
-                suffixes: tuple[str, str] = ("_part", "_total"), measure: str = "count") -> DataFrame:
-    """Left join of two count tables on ``keys``, NULL keys matching NULL keys."""
-    left = part.select(*keys, F.col(measure).alias(measure + suffixes[0]))
-    right = total.select(*[F.col(k).alias("_r_" + k) for k in keys], F.col(measure).alias(measure + suffixes[1]))
-    cond = [left[k].eqNullSafe(right["_r_" + k]) for k in keys]
-    return left.join(right, cond, "left").drop(*["_r_" + k for k in keys])
-
-
 def keep_top_keys(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among the keys of ``top``, a top-k table of
     at most k rows (so it is broadcast). NULL keys never match."""

@@ -1,27 +1,20 @@
 """Incidents near places of interest.
 
-Two strategies, chosen by the size of the place table:
-
-* **Inline** (at most ``MAX_INLINE_PLACES`` places): the places are read to the
-  driver -- never more than that bound plus one row -- and folded into literal
-  distance expressions. The incident scan then needs no join and no shuffle:
-  one narrow, code-generated filter.
-* **Grid join** (more places): places are replicated into the 3x3 grid cells
-  around them (cell side = radius) and equi-joined to each incident's cell, so
-  only nearby pairs are ever formed; the join is shuffled on the cell key and
-  adaptive execution picks broadcast only when the replicated place side is
-  measured small.
+Places are sorted into the cells of a grid that are as wide as the radius, each
+into its own cell and the eight around it. An incident then meets all places it
+can be near in one lookup of its own cell. That lookup is an equi-join with at most
+one partner, so it never multiplies rows; Spark broadcasts the cells while they
+are small and shuffles by cell beyond. Batch tables and streams share the plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import distance, nearest_anchor, parse_point
+from blotter.functions.geo import grid_cell, parse_point, planar_distance
 from blotter.functions.temporal import event_timestamp, hour_bin, parse_date
 
-MAX_INLINE_PLACES = 256
 DEFAULT_RADIUS = 0.02
 
 PARSED_COLUMNS = [
@@ -50,43 +43,30 @@ def parse_incident_fields(incidents: DataFrame, keep_all: bool = False) -> DataF
     return out.select(*PARSED_COLUMNS)
 
 
-def inline_places(places: DataFrame, limit: int | None = None):
-    """The places as ``[(place_id, lat, lon), ...]`` by ascending id, or None when
-    there are more than ``limit`` (default ``MAX_INLINE_PLACES``) of them. Reads
-    at most ``limit + 1`` rows."""
-    limit = MAX_INLINE_PLACES if limit is None else limit
-    rows = places.select("place_id", "lat", "lon").orderBy("place_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(int(r["place_id"]), float(r["lat"]), float(r["lon"])) for r in rows]
+def with_near_places(points: DataFrame, places: DataFrame, radius: float = DEFAULT_RADIUS, inclusive: bool = True,
+                     keep_all: bool = False) -> DataFrame:
+    """``points`` (with ``lat`` and ``lon``) and ``near``: the places within ``radius``, as structs (distance, place_id).
 
+    Rows in a cell without places are left out, or with ``keep_all`` kept with an
+    empty ``near``. Rows near no place may remain with an empty ``near`` either way.
+    """
+    side = radius * (1 + 1e-6)  # a little wider, so that rounding can't put a near place two cells away
 
-def _within(d: Column, radius: float, inclusive: bool) -> Column:
-    return d <= F.lit(radius) if inclusive else d < F.lit(radius)
-
-
-def _cell(c: Column, radius: float) -> Column:
-    return F.floor(c / F.lit(float(radius)))
-
-
-def _place_cells(places: DataFrame, radius: float) -> DataFrame:
-    """Each place repeated into the 3x3 block of cells around its own cell."""
-    offs = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    return (
-        places.select(
-            F.col("place_id").alias("p_id"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
-        .withColumn("dx", F.explode(offs))
-        .withColumn("dy", F.explode(offs))
-        .select("p_id", "p_lat", "p_lon",
-                (_cell(F.col("p_lat"), radius) + F.col("dx")).alias("cx"),
-                (_cell(F.col("p_lon"), radius) + F.col("dy")).alias("cy"))
-    )
-
+    def cell(x: int = 0, y: int = 0):
+        return F.struct((grid_cell("lat", side) + x).alias("_x"), (grid_cell("lon", side) + y).alias("_y"))
 
-def _pair_distance() -> Column:
-    dlat = F.col("lat") - F.col("p_lat")
-    dlon = F.col("lon") - F.col("p_lon")
-    return F.sqrt(dlat * dlat + dlon * dlon)
+    around = F.array(*[cell(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1)])
+    cells = places.where("lat is not null and lon is not null").select(
+        F.struct("place_id", "lat", "lon").alias("place"), F.inline(around)
+    ).groupBy("_x", "_y").agg(F.collect_list("place").alias("_places"))
+    # The cell comes from a generator, so that Spark doesn't parse points again to test the join key for NULL.
+    own = points.select("*", F.inline(F.array(cell())))
+    within = F.filter(
+        F.transform("_places", lambda p: F.struct(
+            planar_distance(F.col("lat"), F.col("lon"), p["lat"], p["lon"]).alias("distance"), p["place_id"].alias("place_id"))),
+        lambda p: p["distance"] <= radius if inclusive else p["distance"] < radius)
+    joined = own.join(cells, ["_x", "_y"], "left" if keep_all else "inner")
+    return joined.select(*points.columns, F.coalesce(within, F.array().cast("array<struct<distance:double,place_id:bigint>>")).alias("near"))
 
 
 def attach_nearest_place(parsed: DataFrame, places: DataFrame, radius: float = DEFAULT_RADIUS,
@@ -96,90 +76,17 @@ def attach_nearest_place(parsed: DataFrame, places: DataFrame, radius: float = D
 
     A row near several places appears once; repeated input rows stay repeated.
     """
-    anchors = inline_places(places)
-    if anchors is not None:
-        if not anchors:
-            return parsed.where(F.lit(False)).select(
-                "*", F.lit(None).cast("long").alias("nearest_place_id"), F.lit(None).cast("double").alias("distance"))
-        # The test is a generator over a 0- or 1-element array rather than a
-        # filter: a filter would be pushed below the projection that parses
-        # the point and re-parse it in every distance term.
-        near = nearest_anchor(F.col("lat"), F.col("lon"), anchors)
-        hit = F.filter(F.array(near), lambda n: _within(n["distance"], radius, inclusive))
-        return (
-            parsed.select("*", F.explode(hit).alias("_near"))
-            .select("*", F.col("_near.place_id").alias("nearest_place_id"), F.col("_near.distance").alias("distance"))
-            .drop("_near")
-        )
-    cols = parsed.columns
-    keyed = parsed.withColumn("_row", F.monotonically_increasing_id()).where(
-        F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    pairs = (
-        keyed.withColumn("cx", _cell(F.col("lat"), radius)).withColumn("cy", _cell(F.col("lon"), radius))
-        .join(_place_cells(places, radius), ["cx", "cy"])
-        .withColumn("_d", _pair_distance())
-        .where(_within(F.col("_d"), radius, inclusive))
-    )
-    best = pairs.groupBy("_row").agg(
-        F.min(F.struct(F.col("_d").alias("distance"), F.col("p_id").alias("place_id"))).alias("_n"),
-        F.first(F.struct(*[F.col(c) for c in cols])).alias("_r"),
-    )
-    return best.select("_r.*", F.col("_n.place_id").alias("nearest_place_id"), F.col("_n.distance").alias("distance"))
+    near = with_near_places(parsed, places, radius, inclusive)
+    nearest = F.filter(F.array(F.array_min("near")), lambda p: p.isNotNull())
+    return near.select(*parsed.columns, F.explode(nearest).alias("_p")).select(
+        *parsed.columns, F.col("_p.place_id").alias("nearest_place_id"), F.col("_p.distance").alias("distance"))
 
 
 def near_place_pairs(parsed: DataFrame, places: DataFrame, radius: float = DEFAULT_RADIUS,
-                     inclusive: bool = True, with_nearest: bool = False) -> DataFrame:
+                     inclusive: bool = True) -> DataFrame:
     """One row per (incident row, place within ``radius``): a row near two places
-    appears twice, with ``place_id`` and ``distance`` of each. With
-    ``with_nearest``, ``is_nearest`` flags the pair whose place is the row's
-    nearest (ties to the lower id)."""
-    anchors = inline_places(places)
-    if anchors is not None:
-        if not anchors:
-            out = parsed.where(F.lit(False)).select(
-                "*", F.lit(None).cast("long").alias("place_id"), F.lit(None).cast("double").alias("distance"))
-            return out.withColumn("is_nearest", F.lit(False)) if with_nearest else out
-        cands = F.array(*[
-            F.struct(F.lit(pid).alias("place_id"), distance(F.col("lat"), F.col("lon"), (a, b)).alias("distance"))
-            for pid, a, b in anchors
-        ])
-        keep = F.filter(cands, lambda s: _within(s["distance"], radius, inclusive))
-        out = parsed
-        if with_nearest:
-            out = out.withColumn("_nearest", nearest_anchor(F.col("lat"), F.col("lon"), anchors)["place_id"])
-        out = (
-            out.withColumn("_p", F.explode(keep))
-            .select("*", F.col("_p.place_id").alias("place_id"), F.col("_p.distance").alias("distance"))
-            .drop("_p")
-        )
-        if with_nearest:
-            out = out.withColumn("is_nearest", F.col("place_id") == F.col("_nearest")).drop("_nearest")
-        return out
-    out = (
-        parsed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("cx", _cell(F.col("lat"), radius)).withColumn("cy", _cell(F.col("lon"), radius))
-        .join(_place_cells(places, radius), ["cx", "cy"])
-        .withColumn("distance", _pair_distance())
-        .where(_within(F.col("distance"), radius, inclusive))
-        .withColumnRenamed("p_id", "place_id")
-        .drop("cx", "cy", "p_lat", "p_lon")
-    )
-    if with_nearest:
-        best = F.min(F.struct("distance", "place_id")).over(Window.partitionBy("_row"))
-        out = out.withColumn("is_nearest", F.col("place_id") == best["place_id"])
-    return out.drop("_row")
-
-
-def near_flags(df: DataFrame, places: DataFrame, radius: float = DEFAULT_RADIUS, inclusive: bool = False,
-               lat: str = "lat", lon: str = "lon") -> list[tuple[int, Column]]:
-    """For a small place table: ``[(place_id, near_column), ...]`` boolean columns,
-    False (never NULL) for NULL points. Used by streaming counts, which need
-    one flag per place on every event."""
-    anchors = inline_places(places)
-    if anchors is None:
-        raise ValueError(f"streaming near counts take at most {MAX_INLINE_PLACES} places")
-    return [
-        (pid, F.coalesce(_within(distance(F.col(lat), F.col(lon), (a, b)), radius, inclusive), F.lit(False)))
-        for pid, a, b in anchors
-    ]
+    appears twice, with ``place_id`` and ``distance`` of each. ``is_nearest`` flags
+    the pair whose place is the row's nearest (ties to the lower id)."""
+    near = with_near_places(parsed, places, radius, inclusive)
+    return near.select(*parsed.columns, "near", F.explode("near").alias("_p")).select(
+        *parsed.columns, "_p.place_id", "_p.distance", (F.col("_p") == F.array_min("near")).alias("is_nearest"))

@@ -36,16 +36,6 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def sort_by_measure(df: DataFrame, measure: str, ties: Sequence[str] = ()) -> DataFrame:
-    """Descending sort by a count or ratio, ties by key ascending."""
-    return df.orderBy(*measure_order(measure, ties))
-
-
-def sort_by_period(df: DataFrame, year: str = "year", month: str = "month") -> DataFrame:
-    """Ascending by numeric year then month; the NULL period last."""
-    return df.orderBy(asc(year), asc(month))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank."""
     head = df.orderBy(*order).limit(k)
@@ -63,12 +53,6 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 
 
-def top_k_keys(df: DataFrame, key: str, k: int = 30) -> DataFrame:
-    """The ``k`` most frequent values of ``key`` (NULL is a value), ties by key."""
-    counts = df.groupBy(key).count()
-    return top_k(counts, measure_order("count", [key]), k)
-
-
 def trim_last_period(df: DataFrame, key: Sequence[str], order: Sequence[Column], index: str = "idx") -> DataFrame:
     """Number each series from 0 in ``order`` and drop its own last point.
 

@@ -29,6 +29,7 @@ from blotter.operators.places import (
     attach_nearest_place,
     near_place_pairs,
     parse_incident_fields,
+    with_near_places,
 )
 from blotter.operators.ranking import asc, measure_order, rank_rows, top_k, top_k_per_group, trim_last_period
 from blotter.plans.incident_sql import NEAR_CTE, PAIRS_CTE, PARSED_CTE, WATCHED
@@ -70,13 +71,12 @@ def _watched_near(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_counts(spark: SparkSession, data_dir: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """One row: all incident rows, rows with a parsed point, rows near any place."""
-    parsed = parsed_incidents(spark, data_dir)
-    near_total = attach_nearest_place(parsed, read_places(spark, data_dir), radius).select(
-        F.count(F.lit(1))).scalar()
-    return parsed.agg(
+    near = with_near_places(parsed_incidents(spark, data_dir), read_places(spark, data_dir), radius, keep_all=True)
+    return near.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("with_point"),
-    ).select("total", "with_point", near_total.alias("near_places"))
+        F.count_if(F.size("near") > 0).alias("near_places"),
+    )
 
 
 INCIDENT_COUNTS_SQL = "WITH " + NEAR_CTE + """
@@ -385,7 +385,7 @@ def incidents_per_place(spark: SparkSession, data_dir: str, radius: float = DEFA
     """Per place: incidents within reach, how many are watched, and for how many it
     is the nearest place. Every place gets a row, with zeros when nothing is near."""
     places = read_places(spark, data_dir)
-    pairs = near_place_pairs(parsed_incidents(spark, data_dir), places, radius, with_nearest=True)
+    pairs = near_place_pairs(parsed_incidents(spark, data_dir), places, radius)
     agg = pairs.groupBy("place_id").agg(
         F.count(F.lit(1)).alias("near"),
         F.count_if(is_watched(F.col("category"))).alias("watched"),

@@ -1,5 +1,5 @@
-"""Plan shape: no Python evaluation in any batch job, and the flagship query is a
-single scan with no join, one partial/final aggregation and no Python."""
+"""Plan shape: no Python evaluation in any batch job, and near-place jobs read the
+incidents once and join them where they are."""
 
 from __future__ import annotations
 
@@ -28,11 +28,14 @@ def test_no_python_evaluation(spark, sf0001, job):
         assert node not in text
 
 
-def test_flagship_is_one_scan_without_join(spark, sf0001):
+def test_flagship_reads_incidents_once_and_never_shuffles_them(spark, sf0001):
     df = profiles.category_profile_near_places(spark, sf0001)
     df.collect()
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "Join" not in text
-    assert text.count("Relation") == 1
-    physical = plan_text(df)
-    assert "partial_count" in physical
+    text = plan_text(df)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2 and "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text and "partial_count" in text
+
+
+def test_counts_read_incidents_once(spark, sf0001):
+    plan = profiles.incident_counts(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2  # incidents and places
