@@ -2,19 +2,25 @@
 
     python -m blotter.jobs list
     python -m blotter.jobs run category_profile_near_places --data /path/to/tables --out /path/to/result
+    python -m blotter.jobs run per_tick_report --data /path/to/tables --out /path/to/result \\
+        --state /path/to/state --every "10 seconds"
 
 ``--data`` is a folder holding the tables as ``<name>.parquet``. The result is
-written as Parquet (``--format`` for another writer). Set
-``spark.checkpoint.dir`` to a shared folder on a cluster: streaming jobs keep
-their checkpoints and sinks there.
+written as Parquet (``--format`` for another writer). Streaming jobs keep their
+checkpoint and outputs in ``--state`` and resume from there; without it they
+start anew below ``spark.checkpoint.dir``. ``--every`` runs them live, for
+``--seconds`` or until they are stopped. ``--source`` passes options on to the
+reader of the log, for instance ``format=kafka``.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from blotter.plans import feed, ingest, messages, profiles, quality, streams
+from blotter.streaming.runner import Run
 
 JOBS = {
     # Batch profiles of incidents near places of interest.
@@ -100,6 +106,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True)
     run.add_argument("--format", default="parquet")
     run.add_argument("--master", default=None)
+    stream = run.add_argument_group("streaming jobs")
+    stream.add_argument("--state")
+    stream.add_argument("--every")
+    stream.add_argument("--seconds", type=float)
+    stream.add_argument("--log")
+    stream.add_argument("--source", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
     if args.cmd == "list":
         for name, fn in JOBS.items():
@@ -111,7 +123,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    JOBS[args.job](spark, args.data).write.mode("overwrite").format(args.format).save(args.out)
+    job, options = JOBS[args.job], {}
+    if "run" in inspect.signature(job).parameters:
+        source = dict(option.split("=", 1) for option in args.source)
+        options["run"] = Run(args.state, args.every, args.seconds, args.log, source)
+    job(spark, args.data, **options).write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
 

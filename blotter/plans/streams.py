@@ -1,39 +1,49 @@
 """Streaming jobs over the incident message log.
 
 Every job reads the log with Structured Streaming, keeps its state in a
-checkpoint below the session's checkpoint folder and writes restart-safe
-outputs (see ``blotter.streaming.runner``). A job function runs the stream
-over everything available (``availableNow``), then returns the job's current
-output as a DataFrame. Run it again with the same ``out`` folder after more
-log files arrive and it resumes from its checkpoint.
-
-``log_path`` is a folder of stored log files (or one file); the
-``(spark, data_dir)`` entry points use the ``incident_messages`` table.
+checkpoint and writes restart-safe outputs (see ``blotter.streaming.runner``).
+A job function runs the stream and returns the job's current output. Its
+``run`` says where the state is kept, which log is read, and whether the job
+stops once it has handled everything or runs live:
+
+    hourly_incident_count(spark, data_dir, Run(out="/jobs/hourly"))   # call again to resume
+    hourly_incident_count(spark, data_dir, Run(out="/jobs/hourly", every="10 seconds"))
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions.codec import category_key, format_metric
-from blotter.operators.places import inline_places
-from blotter.operators.ranking import measure_order, rank_rows, top_k_per_group
+from blotter.functions.codec import format_metric
+from blotter.operators.ranking import measure_order, rank_rows
 from blotter.schema import EVENT_COLUMNS
-from blotter.session import run_folder
 from blotter.sources.messages import read_event_stream
 from blotter.sources.tables import read_places, table_path
-from blotter.streaming.decode import decode_log, good_events, rejected_messages, with_report_date
+from blotter.streaming.decode import category_keys, decode_log, good_events, rejected_messages, with_report_date
 from blotter.streaming.runner import (
+    Run,
     read_appended,
+    read_batch,
     read_last_batch,
     read_latest,
-    run_until_idle,
+    read_latest_groups,
     versioned_sink,
     write_batch,
 )
-from blotter.streaming.windows import PANE_KEYS, PANE_SCHEMA, multi_horizon, pane_counts, panes_of, ranked, sliding
+from blotter.streaming.windows import (
+    METRIC_FIELDS,
+    PANE_KEYS,
+    PANE_SCHEMA,
+    multi_horizon,
+    pane_counts,
+    panes_of,
+    ranked,
+    sliding,
+)
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
@@ -53,22 +63,17 @@ HOUR = "1 hour"
 WATCHED_PLACE_ID = 1
 
 
-def message_log(data_dir: str) -> str:
-    return table_path(data_dir, "incident_messages")
-
-
-def _out(spark: SparkSession, out: str | None, job: str) -> str:
-    return out or run_folder(spark, job)
+def messages(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    """The log that ``run`` names, as a stream."""
+    return read_event_stream(spark, run.log or table_path(data_dir, "incident_messages"), **run.source)
 
 
 # --- decoding ----------------------------------------------------------------------------------
 
-def run_decode(spark: SparkSession, log_path: str, out: str | None = None,
-               max_files_per_trigger: int | None = None) -> str:
-    """Decode the log as a stream: good events to ``<out>/events``, rejected
-    messages with their reason to ``<out>/quarantine``. Returns ``out``."""
-    out = _out(spark, out, "decode")
-    decoded = decode_log(read_event_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger))
+def run_decode(spark: SparkSession, data_dir: str, run: Run = Run()) -> str:
+    """Decode the log as a stream: good events to ``events``, rejected messages
+    with their reason to ``quarantine``, both below the folder that is returned."""
+    out = run.folder(spark, "decode")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -78,7 +83,7 @@ def run_decode(spark: SparkSession, log_path: str, out: str | None = None,
         finally:
             batch.unpersist()
 
-    run_until_idle(decoded.writeStream.foreachBatch(each), f"{out}/_checkpoint")
+    run.start(decode_log(messages(spark, data_dir, run)).writeStream.foreachBatch(each), out)
     return out
 
 
@@ -90,38 +95,44 @@ def quarantined(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
 
-def decode_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_incident_messages(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Read the message log as a stream and decode each good message into a typed
     incident event; bad messages go to the quarantine output instead."""
-    return decoded_events(spark, run_decode(spark, message_log(data_dir))).select(*EVENT_COLUMNS)
+    return decoded_events(spark, run_decode(spark, data_dir, run)).select(*EVENT_COLUMNS)
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Messages that cannot be decoded, with the first reason, set aside by the
     decoding stream so that it keeps running."""
-    return quarantined(spark, run_decode(spark, message_log(data_dir)))
+    return quarantined(spark, run_decode(spark, data_dir, run))
 
 
 # --- hourly panes ------------------------------------------------------------------------------
 
-def _anchors(spark: SparkSession, data_dir: str):
-    places = inline_places(read_places(spark, data_dir))
-    if places is None:
-        raise ValueError("streaming place counts need a small place table")
-    watched = next(((a, b) for pid, a, b in places if pid == WATCHED_PLACE_ID), None)
-    return watched, places
-
-
-def run_panes(spark: SparkSession, log_path: str, metrics, watched=None, places=(), out: str | None = None,
-              watermark: str | None = None, max_files_per_trigger: int | None = None) -> str:
-    """One streaming query: decode, expand each event into its metric rows and keep
-    hourly pane counts in update mode; each batch's changed panes go to
-    ``<out>/panes``. Returns ``out``."""
-    out = _out(spark, out, "panes")
-    events = good_events(decode_log(read_event_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)))
-    agg = pane_counts(events, metrics, watched, places, size=HOUR, watermark=watermark)
-    writer = agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/panes", panes_of))
-    run_until_idle(writer, f"{out}/_checkpoint")
+def _watched(spark: SparkSession, data_dir: str) -> tuple[float, float] | None:
+    """The point that near counts refer to; one row is read."""
+    row = read_places(spark, data_dir).where(F.col("place_id") == WATCHED_PLACE_ID).select("lat", "lon").first()
+    return row and (row["lat"], row["lon"])
+
+
+def run_panes(spark: SparkSession, data_dir: str, metrics: Sequence[str], run: Run = Run(), watermark: str | None = None,
+              after: Callable[[str, DataFrame, int], None] | None = None) -> str:
+    """One streaming query: decode the fields that ``metrics`` need, expand each event
+    into its metric rows and keep hourly pane counts in update mode. Each batch's
+    changed panes go to ``panes`` below the folder that is returned; then ``after``
+    gets the folder, those panes and the batch's number."""
+    out = run.folder(spark, "panes")
+    columns = ["report_ts", *{METRIC_FIELDS[m] for m in metrics if m in METRIC_FIELDS}]
+    events = good_events(decode_log(messages(spark, data_dir, run), columns))
+    agg = pane_counts(events, metrics, _watched(spark, data_dir) if "near" in metrics else None,
+                      read_places(spark, data_dir) if "near_place" in metrics else None, size=HOUR, watermark=watermark)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(panes_of(batch), f"{out}/panes", batch_id)
+        if after:
+            after(out, read_batch(spark, f"{out}/panes", PANE_SCHEMA, batch_id), batch_id)
+
+    run.start(agg.writeStream.outputMode("update").foreachBatch(each), out)
     return out
 
 
@@ -130,9 +141,8 @@ def panes_table(spark: SparkSession, out: str) -> DataFrame:
     return read_latest(spark, f"{out}/panes", PANE_SCHEMA, PANE_KEYS)
 
 
-def feed_panes(spark: SparkSession, data_dir: str, metrics, out: str | None = None) -> DataFrame:
-    watched, places = _anchors(spark, data_dir)
-    return panes_table(spark, run_panes(spark, message_log(data_dir), metrics, watched, places, out))
+def feed_panes(spark: SparkSession, data_dir: str, metrics: Sequence[str], run: Run = Run()) -> DataFrame:
+    return panes_table(spark, run_panes(spark, data_dir, metrics, run))
 
 
 def _hourly(panes: DataFrame, metric: str) -> DataFrame:
@@ -141,50 +151,54 @@ def _hourly(panes: DataFrame, metric: str) -> DataFrame:
         F.timestamp_add("HOUR", F.lit(1), F.col("pane_start")).alias("window_end"), "key", "value")
 
 
-def hourly_incident_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_incident_count(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Events per hour of report time, however late they arrive."""
-    return _hourly(feed_panes(spark, data_dir, ["total"]), "total").select(
+    return _hourly(feed_panes(spark, data_dir, ["total"], run), "total").select(
         "window_start", "window_end", F.col("value").alias("count"))
 
 
-def hourly_near_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_near_count(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Events per hour strictly within 0.02 degrees of the watched place; 0 when none."""
-    return _hourly(feed_panes(spark, data_dir, ["near"]), "near").select(
+    return _hourly(feed_panes(spark, data_dir, ["near"], run), "near").select(
         "window_start", "window_end", F.col("value").alias("near"))
 
 
-def hourly_near_count_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_near_count_by_place(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Per hour and place, events strictly within 0.02 degrees of it; 0 when none."""
-    return _hourly(feed_panes(spark, data_dir, ["near_place"]), "near_place").select(
-        "window_start", F.col("key").cast("long").alias("place_id"), F.col("value").alias("near"))
+    panes = feed_panes(spark, data_dir, ["total", "near_place"], run)
+    ids = read_places(spark, data_dir).select(F.collect_list("place_id")).scalar()
+    windows = _hourly(panes, "total").select("window_start", F.explode(ids).alias("place_id"))
+    near = _hourly(panes, "near_place").select("window_start", F.col("key").cast("long").alias("place_id"), F.col("value").alias("near"))
+    return windows.join(near, ["window_start", "place_id"], "left").select(
+        "window_start", "place_id", F.coalesce("near", F.lit(0).cast("long")).alias("near"))
 
 
-def hourly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_category_counts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Per hour and category, the event count: the panes of every category statistic."""
-    return _hourly(feed_panes(spark, data_dir, ["category"]), "category").select(
+    return _hourly(feed_panes(spark, data_dir, ["category"], run), "category").select(
         "window_start", "window_end", F.col("key").alias("category"), F.col("value").alias("count"))
 
 
-def _hourly_top(spark: SparkSession, data_dir: str, metric: str, k: int) -> DataFrame:
-    view = _hourly(feed_panes(spark, data_dir, [metric]), metric)
+def _hourly_top(spark: SparkSession, data_dir: str, run: Run, metric: str, k: int) -> DataFrame:
+    view = _hourly(feed_panes(spark, data_dir, [metric], run), metric)
     return ranked(view, ["window_start"], k).select(
         "window_start", "window_end", F.col("rank").cast("int"), F.col("key").alias(metric),
         F.col("value").alias("count"))
 
 
-def hourly_top_categories(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def hourly_top_categories(spark: SparkSession, data_dir: str, run: Run = Run(), k: int = 5) -> DataFrame:
     """The ``k`` most frequent categories in each hour of report time."""
-    return _hourly_top(spark, data_dir, "category", k)
+    return _hourly_top(spark, data_dir, run, "category", k)
 
 
-def hourly_top_areas(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def hourly_top_areas(spark: SparkSession, data_dir: str, run: Run = Run(), k: int = 5) -> DataFrame:
     """The ``k`` most frequent areas in each hour of report time."""
-    return _hourly_top(spark, data_dir, "area", k)
+    return _hourly_top(spark, data_dir, run, "area", k)
 
 
-def shard_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_hourly_counts(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Messages per reporting shard and hour of report time (feed balance)."""
-    return _hourly(feed_panes(spark, data_dir, ["shard"]), "shard").select(
+    return _hourly(feed_panes(spark, data_dir, ["shard"], run), "shard").select(
         "window_start", "window_end", F.col("key").cast("int").alias("shard_id"), F.col("value").alias("count"))
 
 
@@ -196,58 +210,85 @@ def _sliding_sizes(panes: DataFrame, metric: str, sizes) -> DataFrame:
     return out
 
 
-def sliding_incident_count(spark: SparkSession, data_dir: str, sizes=(6, 12)) -> DataFrame:
+def sliding_incident_count(spark: SparkSession, data_dir: str, run: Run = Run(), sizes=(6, 12)) -> DataFrame:
     """Events in the last 6 and 12 hours, every hour."""
-    v = _sliding_sizes(feed_panes(spark, data_dir, ["total"]), "total", sizes)
+    v = _sliding_sizes(feed_panes(spark, data_dir, ["total"], run), "total", sizes)
     return v.select("size_hours", "window_end", F.col("value").alias("count"))
 
 
-def sliding_near_count(spark: SparkSession, data_dir: str, sizes=(6, 12)) -> DataFrame:
+def sliding_near_count(spark: SparkSession, data_dir: str, run: Run = Run(), sizes=(6, 12)) -> DataFrame:
     """Events near the watched place in the last 6 and 12 hours, every hour."""
-    v = _sliding_sizes(feed_panes(spark, data_dir, ["near"]), "near", sizes)
+    v = _sliding_sizes(feed_panes(spark, data_dir, ["near"], run), "near", sizes)
     return v.select("size_hours", "window_end", F.col("value").alias("near"))
 
 
-def _sliding_top(spark: SparkSession, data_dir: str, metric: str, sizes, k: int) -> DataFrame:
-    v = _sliding_sizes(feed_panes(spark, data_dir, [metric]), metric, sizes)
+def _sliding_top(spark: SparkSession, data_dir: str, run: Run, metric: str, sizes, k: int) -> DataFrame:
+    v = _sliding_sizes(feed_panes(spark, data_dir, [metric], run), metric, sizes)
     return ranked(v, ["size_hours", "window_end"], k).select(
         "size_hours", "window_end", F.col("rank").cast("int"), F.col("key").alias(metric),
         F.col("value").alias("count"))
 
 
-def sliding_top_categories(spark: SparkSession, data_dir: str, sizes=(6, 12), k: int = 5) -> DataFrame:
+def sliding_top_categories(spark: SparkSession, data_dir: str, run: Run = Run(), sizes=(6, 12), k: int = 5) -> DataFrame:
     """Top ``k`` categories by window count over the last 6 and 12 hours, every hour."""
-    return _sliding_top(spark, data_dir, "category", sizes, k)
+    return _sliding_top(spark, data_dir, run, "category", sizes, k)
 
 
-def sliding_top_areas(spark: SparkSession, data_dir: str, sizes=(6, 12), k: int = 5) -> DataFrame:
+def sliding_top_areas(spark: SparkSession, data_dir: str, run: Run = Run(), sizes=(6, 12), k: int = 5) -> DataFrame:
     """Top ``k`` areas by window count over the last 6 and 12 hours, every hour."""
-    return _sliding_top(spark, data_dir, "area", sizes, k)
+    return _sliding_top(spark, data_dir, run, "area", sizes, k)
 
 
-def sliding_category_counts(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def sliding_category_counts(spark: SparkSession, data_dir: str, run: Run = Run(), size: int = 5) -> DataFrame:
     """Every category's count over five-hour windows sliding by one hour, unranked."""
-    v = sliding(feed_panes(spark, data_dir, ["category"]), size)
+    v = sliding(feed_panes(spark, data_dir, ["category"], run), size)
     return v.select("window_end", F.col("key").alias("category"), F.col("value").alias("count"))
 
 
 REPORT_METRICS = ["total", "near", "category", "area"]
 
 
-def multi_horizon_report(spark: SparkSession, data_dir: str, horizons=(1, 6, 12), k: int = 5) -> DataFrame:
+BOARD_SCHEMA = T.StructType([
+    T.StructField("horizon_hours", T.IntegerType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("metric", T.StringType()), T.StructField("rank", T.IntegerType()),
+    T.StructField("key", T.StringType()), T.StructField("value", T.LongType()),
+])
+
+
+def run_board(spark: SparkSession, data_dir: str, run: Run = Run(), horizons=(1, 6, 12), k: int = 5,
+              show: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Write the rows of every window that a batch has changed to ``board``, so that a
+    window is there at once and is written anew when late events change it. ``show``
+    gets the rows of those windows that are over. Returns the current board."""
+    def write(out: str, changed: DataFrame, batch_id: int) -> None:
+        starts = changed.select("pane_start").distinct()
+        ends = None
+        for h in horizons:
+            part = starts.select(F.lit(h).alias("horizon_hours"), F.explode(F.transform(
+                F.sequence(F.lit(1), F.lit(h)), lambda i: F.timestamp_add("HOUR", i, F.col("pane_start")))).alias("window_end"))
+            ends = part if ends is None else ends.unionByName(part)
+        panes = panes_table(spark, out)
+        board = multi_horizon(panes, horizons, k).join(ends.distinct(), ["horizon_hours", "window_end"], "left_semi")
+        write_batch(board.select(*BOARD_SCHEMA.names), f"{out}/board", batch_id)
+        if show:
+            newest = panes.select(F.max("pane_start")).scalar()
+            show(read_batch(spark, f"{out}/board", BOARD_SCHEMA, batch_id).where(F.col("window_end") <= newest))
+
+    out = run_panes(spark, data_dir, REPORT_METRICS, run, after=write)
+    return read_latest_groups(spark, f"{out}/board", BOARD_SCHEMA, ["horizon_hours", "window_end"])
+
+
+def multi_horizon_report(spark: SparkSession, data_dir: str, run: Run = Run(), horizons=(1, 6, 12), k: int = 5) -> DataFrame:
     """The alarm board: total, near, top categories and top areas over the last 1,
     6 and 12 hours, all from one streaming query."""
-    return multi_horizon(feed_panes(spark, data_dir, REPORT_METRICS), horizons, k)
+    return run_board(spark, data_dir, run, horizons, k)
 
 
 TOTAL_LABEL = "Number of crimes in the most recent batch"
 NEAR_LABEL = "Number of crimes near place 1"
 
 
-def per_tick_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Per hourly window: the total, the near count, the top categories and areas,
-    each with a printable ``label: value`` line."""
-    board = multi_horizon(feed_panes(spark, data_dir, REPORT_METRICS), (1,), k)
+def _report_lines(board: DataFrame) -> DataFrame:
     label = (F.when(F.col("metric") == "total", F.lit(TOTAL_LABEL))
              .when(F.col("metric") == "near", F.lit(NEAR_LABEL))
              .otherwise(F.col("key")))
@@ -255,6 +296,18 @@ def per_tick_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
         "line", format_metric(F.col("label"), F.col("value")))
 
 
+def per_tick_report(spark: SparkSession, data_dir: str, run: Run = Run(), k: int = 5) -> DataFrame:
+    """Per hourly window: the total, the near count, the top categories and areas,
+    each with a printable ``label: value`` line. A live run prints the lines of
+    each hour once it is over, and again when late events change them."""
+    def show(board: DataFrame) -> None:
+        order = [F.col("window_end"), F.col("metric").isin("category", "area"), F.desc("metric"), F.col("rank")]
+        for row in _report_lines(board).orderBy(*order).toLocalIterator():
+            print(f"{row['window_end']} {row['line']}", flush=True)
+
+    return _report_lines(run_board(spark, data_dir, run, (1,), k, show if run.every else None))
+
+
 # --- running leaderboard -----------------------------------------------------------------------
 
 LEADERBOARD_SCHEMA = T.StructType([
@@ -263,15 +316,12 @@ LEADERBOARD_SCHEMA = T.StructType([
 ])
 
 
-def run_leaderboard(spark: SparkSession, log_path: str, out: str | None = None, k: int | None = None,
-                    max_files_per_trigger: int | None = None) -> str:
+def run_leaderboard(spark: SparkSession, data_dir: str, run: Run = Run(), k: int | None = None) -> str:
     """Running count per category over every message since the start, in complete
     mode: after every trigger the whole ranking (or its top ``k``) is written
     again as that batch's output."""
-    out = _out(spark, out, "leaderboard")
-    keys = read_event_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger).select(
-        category_key(F.col("value")).alias("category"))
-    counts = keys.groupBy("category").count()
+    out = run.folder(spark, "leaderboard")
+    counts = category_keys(messages(spark, data_dir, run)).groupBy("category").count()
 
     def rank(batch: DataFrame) -> DataFrame:
         r = rank_rows(batch, measure_order("count", ["category"]))
@@ -280,19 +330,19 @@ def run_leaderboard(spark: SparkSession, log_path: str, out: str | None = None,
         return r.select(F.col("rank").cast("int"), "category", "count")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(versioned_sink(f"{out}/ranking", rank))
-    run_until_idle(writer, f"{out}/_checkpoint")
+    run.start(writer, out)
     return out
 
 
-def running_category_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_category_leaderboard(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Running count per category since the stream started, re-ranked every batch."""
-    out = run_leaderboard(spark, message_log(data_dir))
+    out = run_leaderboard(spark, data_dir, run)
     return read_last_batch(spark, f"{out}/ranking", LEADERBOARD_SCHEMA)
 
 
-def running_top5_categories(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def running_top5_categories(spark: SparkSession, data_dir: str, run: Run = Run(), k: int = 5) -> DataFrame:
     """The running leaderboard limited to its ``k`` leading categories."""
-    out = run_leaderboard(spark, message_log(data_dir), k=k)
+    out = run_leaderboard(spark, data_dir, run, k=k)
     return read_last_batch(spark, f"{out}/ranking", LEADERBOARD_SCHEMA)
 
 
@@ -312,8 +362,7 @@ def _last_per_incident(events: DataFrame) -> DataFrame:
     return best.select("incident_id", *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*ARCHIVE_SCHEMA.names)
 
 
-def run_archive(spark: SparkSession, log_path: str, out: str | None = None,
-                max_files_per_trigger: int | None = None) -> str:
+def run_archive(spark: SparkSession, data_dir: str, run: Run = Run()) -> str:
     """Upsert decoded events into an archive keyed by incident_id.
 
     Each micro-batch is reduced to the last message per incident (by arrival
@@ -321,12 +370,11 @@ def run_archive(spark: SparkSession, log_path: str, out: str | None = None,
     partitioned by report date; ``archive_table`` resolves it into the current
     row per incident, and ``compact_archive`` rewrites that as a plain table.
     """
-    out = _out(spark, out, "archive")
-    events = with_report_date(good_events(decode_log(
-        read_event_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger)), keep_log_position=True))
+    out = run.folder(spark, "archive")
+    events = with_report_date(good_events(decode_log(messages(spark, data_dir, run)), keep_log_position=True))
     writer = events.writeStream.foreachBatch(
         versioned_sink(f"{out}/changes", _last_per_incident, partition_by=["report_date"]))
-    run_until_idle(writer, f"{out}/_checkpoint")
+    run.start(writer, out)
     return out
 
 
@@ -341,9 +389,9 @@ def compact_archive(spark: SparkSession, out: str, target: str) -> None:
     archive_table(spark, out).write.mode("overwrite").partitionBy("report_date").parquet(target)
 
 
-def archive_incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_incident_stream(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """One current row per incident, upserted from the decoded stream."""
-    return archive_table(spark, run_archive(spark, message_log(data_dir)))
+    return archive_table(spark, run_archive(spark, data_dir, run))
 
 
 # --- approximate distinct ----------------------------------------------------------------------
@@ -354,12 +402,11 @@ DISTINCT_SCHEMA = T.StructType([
 ])
 
 
-def hourly_distinct_incidents_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02,
-                                     out: str | None = None) -> DataFrame:
+def hourly_distinct_incidents_approx(spark: SparkSession, data_dir: str, run: Run = Run(), rsd: float = 0.02) -> DataFrame:
     """Per hour of report time: exact message count and a HyperLogLog estimate of
     distinct incidents, so each window's state stays a fixed-size sketch."""
-    out = _out(spark, out, "distinct")
-    events = good_events(decode_log(read_event_stream(spark, message_log(data_dir))))
+    out = run.folder(spark, "distinct")
+    events = good_events(decode_log(messages(spark, data_dir, run), ["incident_id", "report_ts"]))
     agg = events.groupBy(F.window("report_ts", HOUR).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("incident_id", rsd).alias("incidents_approx"))
 
@@ -367,41 +414,24 @@ def hourly_distinct_incidents_approx(spark: SparkSession, data_dir: str, rsd: fl
         return b.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "messages", "incidents_approx")
 
-    run_until_idle(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/windows", flat)),
-                   f"{out}/_checkpoint")
+    run.start(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/windows", flat)), out)
     return read_latest(spark, f"{out}/windows", DISTINCT_SCHEMA, ["window_start"])
 
 
 # --- processing-time ticks ---------------------------------------------------------------------
 
-TICK_SCHEMA = T.StructType([
-    T.StructField("tick_start", T.TimestampType()), T.StructField("metric", T.StringType()),
-    T.StructField("rank", T.IntegerType()), T.StructField("key", T.StringType()),
-    T.StructField("value", T.LongType()),
-])
-
-
-def processing_time_tick_counts(spark: SparkSession, data_dir: str, tick: str = "1 second", k: int = 5,
-                                out: str | None = None) -> DataFrame:
+def processing_time_tick_counts(spark: SparkSession, data_dir: str, run: Run = Run(), tick: str = "1 second", k: int = 5) -> DataFrame:
     """Count, near count and top categories per tick of the engine's own clock:
     each event is stamped with the processing time of its micro-batch, as live
-    per-batch jobs count. Results depend on when messages are processed."""
-    out = _out(spark, out, "ticks")
-    watched, _ = _anchors(spark, data_dir)
-    events = good_events(decode_log(read_event_stream(spark, message_log(data_dir)))).withColumn(
+    per-batch jobs count. Batches within one tick add up, and the top ``k`` are
+    taken from the tick's sums. Results depend on when messages are processed."""
+    out = run.folder(spark, "ticks")
+    metrics = ["total", "near", "category"]
+    events = good_events(decode_log(messages(spark, data_dir, run), ["location", "category"])).withColumn(
         "processed_ts", F.current_timestamp())
-    agg = pane_counts(events, ["total", "near", "category"], watched, (), size=tick, ts="processed_ts")
-
-    def each(batch: DataFrame) -> DataFrame:
-        panes = batch.select(F.col("w.start").alias("tick_start"), "metric", "key", "value")
-        plain = panes.where(F.col("metric") != "category").select(
-            "tick_start", "metric", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("key"),
-            "value")
-        top = top_k_per_group(panes.where(F.col("metric") == "category"), ["tick_start"],
-                              measure_order("value", ["key"]), k).select(
-            "tick_start", "metric", F.col("rank").cast("int"), "key", "value")
-        return plain.unionByName(top)
-
-    run_until_idle(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/ticks", each)),
-                   f"{out}/_checkpoint")
-    return read_appended(spark, f"{out}/ticks", TICK_SCHEMA)
+    agg = pane_counts(events, metrics, _watched(spark, data_dir), size=tick, ts="processed_ts")
+    run.start(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/panes", panes_of)), out)
+    panes = panes_table(spark, out).withColumnRenamed("pane_start", "tick_start")
+    top = ranked(panes.where("metric = 'category'"), ["tick_start"], k).withColumn("rank", F.col("rank").cast("int"))
+    return panes.where("metric != 'category'").withColumn("rank", F.lit(None).cast("int")).unionByName(top).select(
+        "tick_start", "metric", "rank", "key", "value")

@@ -13,12 +13,15 @@ replace earlier ones, ``read_last_batch`` for outputs re-emitted whole.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
+
+from blotter.session import run_folder
 
 BATCH_COL = "batch_id"
 
@@ -58,6 +61,11 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(full).option("basePath", sink).parquet(sink)
 
 
+def read_batch(spark: SparkSession, sink: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What one micro-batch has written."""
+    return spark.read.schema(schema).parquet(f"{sink.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+
+
 def read_appended(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """Every row ever appended to a versioned sink."""
     return read_sink(spark, sink, schema).drop(BATCH_COL)
@@ -87,41 +95,29 @@ def read_last_batch(spark: SparkSession, sink: str, schema: T.StructType) -> Dat
     return rows.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
 
 
-def run_until_idle(sdf_writer, checkpoint: str, trigger: str = "availableNow", interval: str | None = None,
-                   timeout_s: float | None = None):
-    """Start a configured ``DataStreamWriter`` with a checkpoint and run it.
-
-    ``trigger="availableNow"`` processes everything available, in as many
-    micro-batches as the source limits allow, and stops; ``"processingTime"``
-    runs on a fixed cadence until ``timeout_s`` passes or it is stopped.
-    A restart with the same checkpoint resumes after the last committed batch.
-    """
-    w = sdf_writer.option("checkpointLocation", checkpoint)
-    if trigger == "availableNow":
-        w = w.trigger(availableNow=True)
-    elif trigger == "processingTime":
-        w = w.trigger(processingTime=interval or "1 second")
-    elif trigger == "once":
-        w = w.trigger(once=True)
-    q = w.start()
-    if trigger == "processingTime":
-        q.awaitTermination(timeout_s)
-        q.stop()
-    else:
-        q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return q
-
-
-def local_path(path: str) -> str | None:
-    """The local form of a ``file:`` or plain path, else None."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    return path.replace("file://", "", 1).replace("file:", "", 1)
-
-
-def ensure_folder(path: str) -> None:
-    lp = local_path(path)
-    if lp:
-        os.makedirs(lp, exist_ok=True)
+@dataclass(frozen=True)
+class Run:
+    """Where a streaming job keeps its state, what it reads and how long it runs."""
+
+    #: Folder of the checkpoint and the outputs. A later run with the same folder resumes. None: a new folder.
+    out: str | None = None
+    #: None handles everything that has arrived and stops; "10 seconds" runs live on that cadence.
+    every: str | None = None
+    #: When a live run ends by itself, in seconds. None: when it is stopped.
+    seconds: float | None = None
+    #: The message log: a folder of stored log files, or one file. None: the stored table of messages.
+    log: str | None = None
+    #: Further arguments of ``read_event_stream``, such as ``format="kafka"`` with its options.
+    source: dict = field(default_factory=dict)
+
+    def folder(self, spark: SparkSession, job: str) -> str:
+        return self.out or run_folder(spark, job)
+
+    def start(self, writer: DataStreamWriter, folder: str) -> None:
+        """Run a configured writer with its checkpoint in ``folder``, from where the last run got to."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        query = writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+        try:
+            query.awaitTermination(self.seconds if self.every else None)
+        finally:
+            query.stop()

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions.geo import distance, split_point
+from blotter.functions.geo import planar_distance, split_point
+from blotter.operators.places import with_near_places
 from blotter.operators.ranking import measure_order, top_k_per_group
 
 PANE_SCHEMA = T.StructType([
@@ -41,49 +42,50 @@ PANE_KEYS = ["pane_start", "metric", "key"]
 RANKED_METRICS = ("category", "area")
 
 
-def near_point_flag(anchor: tuple[float, float], radius: float = 0.02, location: str = "location") -> Column:
+#: The event column that each metric needs.
+METRIC_FIELDS = {"near": "location", "near_place": "location", "category": "category", "area": "area", "shard": "shard_id"}
+
+
+def near_point_flag(anchor: tuple[float, float] | None, radius: float = 0.02, location: str = "location") -> Column:
     """True when the event's point is strictly within ``radius`` of ``anchor``;
-    False for NULL, empty or unreadable locations."""
+    False for NULL, empty or unreadable locations, and when there is no anchor."""
+    if anchor is None:
+        return F.lit(False)
     pt = split_point(F.col(location))
-    return F.coalesce(distance(pt["lat"], pt["lon"], anchor) < F.lit(radius), F.lit(False))
-
-
-def metric_rows(metrics: Sequence[str], watched: tuple[float, float] | None = None,
-                places: Sequence[tuple[int, float, float]] = (), radius: float = 0.02) -> Column:
-    """The array of (metric, key, weight) structs one event contributes."""
-    def entry(metric: str, key: Column, weight: Column) -> Column:
-        return F.struct(F.lit(metric).alias("metric"), key.cast("string").alias("key"),
-                        weight.cast("long").alias("weight"))
-
-    rows = []
-    for m in metrics:
-        if m == "total":
-            rows.append(entry("total", F.lit(None), F.lit(1)))
-        elif m == "near":
-            rows.append(entry("near", F.lit(None), near_point_flag(watched, radius).cast("int")))
-        elif m == "near_place":
-            for pid, a, b in places:
-                rows.append(entry("near_place", F.lit(pid), near_point_flag((a, b), radius).cast("int")))
-        elif m == "category":
-            rows.append(entry("category", F.col("category"), F.lit(1)))
-        elif m == "area":
-            rows.append(entry("area", F.col("area"), F.lit(1)))
-        elif m == "shard":
-            rows.append(entry("shard", F.col("shard_id"), F.lit(1)))
-        else:
-            raise ValueError(f"unknown metric {m}")
-    return F.array(*rows)
-
-
-def pane_counts(events: DataFrame, metrics: Sequence[str], watched=None, places=(), radius: float = 0.02,
-                size: str = "1 hour", ts: str = "report_ts", watermark: str | None = None) -> DataFrame:
+    return F.coalesce(planar_distance(pt["lat"], pt["lon"], *map(F.lit, anchor)) < F.lit(radius), F.lit(False))
+
+
+def metric_rows(metrics: Sequence[str], watched: tuple[float, float] | None = None, radius: float = 0.02) -> Column:
+    """The array of (metric, key, weight) structs one event contributes. ``near_place``
+    gives one for each place in the event's ``near`` column, and none for other places."""
+    def entry(metric: str, key: Column, weight: Column = F.lit(1)) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), key.cast("string").alias("key"), weight.cast("long").alias("weight"))
+
+    single = {
+        "total": lambda: entry("total", F.lit(None)),
+        "near": lambda: entry("near", F.lit(None), near_point_flag(watched, radius)),
+        "category": lambda: entry("category", F.col("category")),
+        "area": lambda: entry("area", F.col("area")),
+        "shard": lambda: entry("shard", F.col("shard_id")),
+    }
+    rows = F.array(*[single[m]() for m in metrics if m != "near_place"])
+    if "near_place" in metrics:
+        rows = F.concat(rows, F.transform("near", lambda p: entry("near_place", p["place_id"])))
+    return rows
+
+
+def pane_counts(events: DataFrame, metrics: Sequence[str], watched: tuple[float, float] | None = None,
+                places: DataFrame | None = None, radius: float = 0.02, size: str = "1 hour", ts: str = "report_ts",
+                watermark: str | None = None) -> DataFrame:
     """Per (tumbling window, metric, key): the summed weight. Works on batch and
     streaming events; on a stream it is one stateful aggregation. Without a
     ``watermark`` every event counts however late it arrives (the state holds
     one row per hour and key); with one, state is bounded and later events
-    are dropped."""
+    are dropped. ``near_place`` needs ``places``."""
     src = events.withWatermark(ts, watermark) if watermark else events
-    rows = src.select(ts, F.explode(metric_rows(metrics, watched, places, radius)).alias("m"))
+    if "near_place" in metrics:
+        src = with_near_places(src.select("*", F.inline(F.array(split_point("location")))), places, radius, inclusive=False, keep_all=True)
+    rows = src.select(ts, F.explode(metric_rows(metrics, watched, radius)).alias("m"))
     return rows.groupBy(F.window(ts, size).alias("w"), F.col("m.metric").alias("metric"),
                         F.col("m.key").alias("key")).agg(F.sum("m.weight").alias("value"))
 

@@ -12,8 +12,10 @@ import pytest
 
 from blotter.plans import messages as M
 from blotter.plans import streams as S
+from blotter.streaming.runner import Run
 from blotter.streaming.windows import PANE_SCHEMA, sliding
 from tests import msgref
+from tests.conftest import rows_of_spark
 
 H = dt.timedelta(hours=1)
 
@@ -210,31 +212,39 @@ def _split_log(src_dir: str, parts: int) -> list[str]:
     return paths
 
 
-def test_pane_stream_restart_gives_same_rows(spark, sf001):
-    files = _split_log(sf001, 4)
-    live = tempfile.mkdtemp(prefix="blotter-live-")
-    watched, places = S._anchors(spark, sf001)
-    out = tempfile.mkdtemp(prefix="blotter-out-")
-    metrics = S.REPORT_METRICS
-    for f in files[:2]:
-        os.link(f, os.path.join(live, os.path.basename(f)))
-    S.run_panes(spark, live, metrics, watched, places, out=out, max_files_per_trigger=1)
-    for f in files[2:]:
-        os.link(f, os.path.join(live, os.path.basename(f)))
-    S.run_panes(spark, live, metrics, watched, places, out=out, max_files_per_trigger=1)
-    restarted = sorted(S.panes_table(spark, out).collect())
-    once = sorted(S.panes_table(spark, S.run_panes(spark, os.path.dirname(files[0]), metrics, watched, places)).collect())
-    assert restarted == once
-
-
-def test_decode_stream_restart_loses_nothing(spark, sf001, ref):
-    files = _split_log(sf001, 3)
-    live = tempfile.mkdtemp(prefix="blotter-live-")
-    out = tempfile.mkdtemp(prefix="blotter-out-")
-    os.link(files[0], os.path.join(live, "a.parquet"))
-    S.run_decode(spark, live, out=out)
-    for i, f in enumerate(files[1:]):
-        os.link(f, os.path.join(live, f"b{i}.parquet"))
-    S.run_decode(spark, live, out=out)
-    ids = [r["message_id"] for r in S.decoded_events(spark, out).select("message_id").collect()]
-    assert sorted(ids) == sorted(m["message_id"] for m in _good(ref))
+RESUMED = [
+    S.hourly_near_count_by_place, S.multi_horizon_report, S.running_category_leaderboard, S.archive_incident_stream,
+    S.hourly_distinct_incidents_approx, S.message_quarantine,
+]
+
+
+@pytest.mark.parametrize("job", RESUMED, ids=lambda job: job.__name__)
+def test_a_stopped_stream_resumes(spark, sf0001, tmp_path, job):
+    files = _split_log(sf0001, 4)
+    (tmp_path / "log").mkdir()
+    run = Run(out=str(tmp_path / "out"), log=str(tmp_path / "log"), source={"max_files_per_trigger": 1})
+    for new in (files[:2], files[2:]):
+        for f in new:
+            os.link(f, tmp_path / "log" / os.path.basename(f))
+        got = job(spark, sf0001, run)
+    assert rows_of_spark(got) == rows_of_spark(job(spark, sf0001))
+    before = len(os.listdir(tmp_path / "out" / "_checkpoint" / "commits"))
+    job(spark, sf0001, run)
+    assert len(os.listdir(tmp_path / "out" / "_checkpoint" / "commits")) == before
+
+
+def test_a_live_run_prints_each_hour(spark, sf0001, tmp_path, capsys):
+    run = Run(out=str(tmp_path / "out"), every="1 second", seconds=25)
+    lines = S.per_tick_report(spark, sf0001, run).where("metric = 'total'").orderBy("window_end").collect()
+    printed = capsys.readouterr().out.splitlines()
+    assert f"{lines[0]['window_end']} {lines[0]['line']}" in printed
+
+
+def test_batches_of_one_tick_add_up(spark, sf0001, tmp_path):
+    run = Run(out=str(tmp_path), log=os.path.dirname(_split_log(sf0001, 3)[0]), source={"max_files_per_trigger": 1})
+    rows = S.processing_time_tick_counts(spark, sf0001, run, tick="365 days").collect()
+    good = _good(msgref.load_log(sf0001))
+    assert [r["value"] for r in rows if r["metric"] == "total"] == [len(good)]
+    top = _ranked({0: collections.Counter(m["f"]["category"] for m in good)})[0]
+    assert sorted((r["rank"], r["key"], r["value"]) for r in rows if r["metric"] == "category") == [
+        (i + 1, k, v) for i, (k, v) in enumerate(top)]
