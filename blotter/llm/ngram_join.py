@@ -68,8 +68,9 @@ def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nd
 
 
 def _shared_sets(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """``id``, set size ``n``, and for documents that can have a partner ``set`` (a digest of the set), ``grams``, those n-grams that
-    other documents have, the rarest first, and ``weight``, in how many documents an n-gram of the set is on average."""
+    """``id``, set size ``n``, and for documents that can have a partner ``set`` (a digest of the set), ``weight``, in how many
+    documents an n-gram of the set is on average, and ``grams``, those n-grams that other documents have, the rarest first.
+    Of equal sets in one chunk only the first has its ``grams``."""
     chunks = Chunks(docs, id_col, text_col)
     buckets = chunks.n
 
@@ -90,7 +91,7 @@ def _shared_sets(docs: DataFrame, id_col: str, text_col: str, width: int, percen
         keys, holders = map(np.concatenate, zip(none, *((unpack(r["keys"]), unpack(r["extra"][0], np.int64)) for r in returned)))
         order = np.argsort(keys)
         keys, holders = keys[order], holders[order]
-        ids, out = rows["id"].to_numpy(), []
+        ids, out, seen = rows["id"].to_numpy(), [], np.zeros(0, np.uint64)
         for start, texts in slices(rows["text"]):
             grams, first = gram_sets(texts, width)
             n = np.diff(first)
@@ -102,9 +103,14 @@ def _shared_sets(docs: DataFrame, id_col: str, text_col: str, width: int, percen
             owner, grams = np.repeat(np.arange(len(n)), n)[keep], grams[keep]
             common = holders[np.searchsorted(keys, grams & ~FLAGS)]
             grams = grams[np.lexsort((grams, common, owner))]
-            held = np.where(alive, held, 0)
             weight = np.bincount(owner, common, minlength=len(n)) / np.maximum(n, 1)
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(held)], pa.int32()), pa.array(grams.view(np.int64)))
+            new = np.zeros(len(n), dtype=bool)
+            new[np.unique(digest, return_index=True)[1]] = True
+            new &= ~np.isin(digest, seen)
+            seen = np.r_[seen, digest[new]]
+            new &= alive
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.where(new, held, 0))], pa.int32()),
+                                             pa.array(grams[np.repeat(new, np.where(alive, held, 0))].view(np.int64)), mask=pa.array(~new))
             out.append(pa.table({"id": ids[start:start + len(texts)], "n": n, "set": pa.array(digest.view(np.int64), mask=~alive), "weight": weight, "grams": lists}))
         return pa.concat_tables(out)
 
@@ -175,7 +181,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     docs_sets = stored(_shared_sets(docs, id_col, text_col, width, percent))
     need = F.ceil(F.col("n") * percent / 100).cast("int")
     sets = stored(docs_sets.where("set is not null").groupBy("set", "n").agg(
-        F.min("id").alias("least_id"), F.first("weight").alias("weight"), F.first("grams").alias("grams")))
+        F.min("id").alias("least_id"), F.first("weight").alias("weight"), F.first("grams", ignorenulls=True).alias("grams")))
 
     heads = stored(sets.select("set", "n", "weight", F.explode(F.slice("grams", F.lit(1), F.size("grams") - need + 1)).alias("gram")))
     centres = heads.groupBy("gram").agg(F.max_by(F.struct("set", "n"), F.struct("weight", "set")).alias("centre"), F.count("set").alias("members")).where(F.col("members") >= CENTRE_FROM)
