@@ -70,6 +70,7 @@ def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nd
 def _shared_sets(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """``id``, set size ``n``, and for documents that can have a partner ``set`` (a digest of the set), ``weight``, in how many
     documents an n-gram of the set is on average, and ``grams``, those n-grams that other documents have, the rarest first.
+    The first ``rare`` of them are in fewer than :data:`CENTRE_FROM` documents.
     Of equal sets in one chunk only the first has its ``grams``."""
     chunks = Chunks(docs, id_col, text_col)
     buckets = chunks.n
@@ -104,6 +105,7 @@ def _shared_sets(docs: DataFrame, id_col: str, text_col: str, width: int, percen
             common = holders[np.searchsorted(keys, grams & ~FLAGS)]
             grams = grams[np.lexsort((grams, common, owner))]
             weight = np.bincount(owner, common, minlength=len(n)) / np.maximum(n, 1)
+            rare = np.bincount(owner[common < CENTRE_FROM], minlength=len(n))
             new = np.zeros(len(n), dtype=bool)
             new[np.unique(digest, return_index=True)[1]] = True
             new &= ~np.isin(digest, seen)
@@ -111,10 +113,10 @@ def _shared_sets(docs: DataFrame, id_col: str, text_col: str, width: int, percen
             new &= alive
             lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.where(new, held, 0))], pa.int32()),
                                              pa.array(grams[np.repeat(new, np.where(alive, held, 0))].view(np.int64)), mask=pa.array(~new))
-            out.append(pa.table({"id": ids[start:start + len(texts)], "n": n, "set": pa.array(digest.view(np.int64), mask=~alive), "weight": weight, "grams": lists}))
+            out.append(pa.table({"id": ids[start:start + len(texts)], "n": n, "set": pa.array(digest.view(np.int64), mask=~alive), "weight": weight, "rare": pa.array(rare, pa.int32()), "grams": lists}))
         return pa.concat_tables(out)
 
-    return chunks.finish(chunks.meet(chunks.map(offer), answer), select, "id long, n long, set long, weight double, grams array<long>")
+    return chunks.finish(chunks.meet(chunks.map(offer), answer), select, "id long, n long, set long, weight double, rare int, grams array<long>")
 
 
 def similar(overlap, n, m, percent: int):
@@ -181,11 +183,12 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     docs_sets = stored(_shared_sets(docs, id_col, text_col, width, percent))
     need = F.ceil(F.col("n") * percent / 100).cast("int")
     sets = stored(docs_sets.where("set is not null").groupBy("set", "n").agg(
-        F.min("id").alias("least_id"), F.first("weight").alias("weight"), F.first("grams", ignorenulls=True).alias("grams")))
+        F.min("id").alias("least_id"), F.first("weight").alias("weight"), F.first("rare").alias("rare"), F.first("grams", ignorenulls=True).alias("grams")))
 
-    heads = stored(sets.select("set", "n", "weight", F.explode(F.slice("grams", F.lit(1), F.size("grams") - need + 1)).alias("gram")))
-    centres = heads.groupBy("gram").agg(F.max_by(F.struct("set", "n"), F.struct("weight", "set")).alias("centre"), F.count("set").alias("members")).where(F.col("members") >= CENTRE_FROM)
-    pairs = heads.join(centres, "gram").where((F.col("set") != F.col("centre.set")) & similar(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent)).groupBy(
+    heads = stored(sets.select("set", "n", "weight", "rare", F.posexplode(F.slice("grams", F.lit(1), F.size("grams") - need + 1)).alias("place", "gram")))
+    common = heads.where("place >= rare").select("set", "n", "weight", "gram")
+    centres = common.groupBy("gram").agg(F.max_by(F.struct("set", "n"), F.struct("weight", "set")).alias("centre"), F.count("set").alias("members")).where(F.col("members") >= CENTRE_FROM)
+    pairs = common.join(centres, "gram").where((F.col("set") != F.col("centre.set")) & similar(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent)).groupBy(
         F.col("set").alias("a")).agg(F.mode("centre.set").alias("b"))
     plain = sets.select("set", "n", "grams")
     sides = pairs.join(plain.toDF("a", "n_a", "grams_a"), "a").join(plain.toDF("b", "n_b", "grams_b"), "b")
