@@ -141,3 +141,20 @@ def test_empty_table(spark):
     for job in (exact_dedup.exact_copy_groups, substring_dedup.drop_repeated_passages, suffix_dedup.drop_repeated_strings,
                 ngram_join.near_copy_groups, pii.find_personal_data):
         assert job(none).count() == 0
+
+
+def test_a_large_group_of_near_copies_is_compared_with_its_centre(spark):
+    # Made-up texts: near copies of one text with one word changed each, and unrelated ones.
+    words = [f"w{i}" for i in range(60)]
+    copies = [(i, " ".join(words[:i % 60] + [f"x{i}"] + words[i % 60 + 1:])) for i in range(120)]
+    others = [(1000 + i, " ".join(f"y{i}_{k}" for k in range(60))) for i in range(20)]
+    texts = copies + others
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(56)} for i, t in texts}
+    expected = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if expected[a] != expected[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = {i: low if c == high else c for i, c in expected.items()}
+    found = ngram_join.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == expected
