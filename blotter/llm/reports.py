@@ -81,17 +81,17 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, of the corpus without exact copies.
+    """Documents and tokens of all rows by source, language and tokenizer.
 
-    One batch inserts every document. A second one deletes those whose text a document with a larger id has too.
+    One batch enters every document with an estimate, a token for four bytes, so that totals are there at once. A second
+    one replaces the estimates by the counts of the encoded texts.
     """
     ranks = rank_file()
     docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", "lang", F.lit(os.path.basename(ranks)).alias("tokenizer"), F.sha2(text_of("text"), 256).alias("digest"), "text")
-    counts = stored(bpe.encode_documents(docs, bpe.read_ranks(spark, ranks)).select("row.*", F.size("ids").cast("long").alias("n_tokens")))
-    latest = counts.groupBy("digest").agg(F.max("doc_id").alias("latest"))
-    copies = counts.join(latest, "digest").where(F.col("doc_id") < F.col("latest"))
+        "source", "lang", F.lit(os.path.basename(ranks)).alias("tokenizer"), F.ceil(F.octet_length(text_of("text")) / 4).alias("estimate"), "text")
+    estimated = lambda df: df.select(*token_rollups.GROUP, F.col("estimate").alias("n_tokens"))
     rollup = token_rollups.TokenRollup(spark, run_folder(spark, "token-totals"))
-    rollup.commit("load", token_rollups.changes(None, counts))
-    rollup.commit("drop-copies", token_rollups.changes(copies, None))
+    rollup.commit("estimate", token_rollups.changes(None, estimated(docs)))
+    counts = stored(bpe.encode_documents(docs, bpe.read_ranks(spark, ranks)).select("row.*", F.size("ids").cast("long").alias("n_tokens")))
+    rollup.commit("count", token_rollups.changes(estimated(counts), counts))
     return rollup.totals()

@@ -110,6 +110,17 @@ def test_tokens_of_chunks_equal_those_of_the_text(docs, spark):
     assert {r.doc_id: (len(r.ids), plain.sha(" ".join(map(str, r.ids))), plain.sha(bytes(r.decoded))) for r in both} == plain.tokens(_docs())
 
 
+def test_token_totals_count_every_row(spark, tmp_path):
+    from blotter.llm.reports import token_totals
+    rows = [(i, t, f"s{i % 3}" if i % 7 else None, "en") for i, t in _docs()]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    sizes, expected = plain.tokens(_docs()), {}
+    for i, _, source, _ in rows:
+        documents, tokens = expected.get(source, (0, 0))
+        expected[source] = documents + 1, tokens + sizes[i][0]
+    assert {r.source: (r.documents, r.tokens) for r in token_totals(spark, str(tmp_path)).collect()} == expected
+
+
 def test_benchmark_with_other_values_is_found(spark):
     item = "a train leaves the old station at 40 km and after 3 hours it has passed 40 towns on its way"
     same = item.replace("40", "75").replace(" 3 ", " 9 ")
