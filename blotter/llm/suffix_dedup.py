@@ -4,6 +4,8 @@
    equal anchors, so windows whose anchor no other place has are unique and leave the work here.
 2. Neighbouring windows with one anchor make a short string, which goes to the bucket of that anchor. All
    places of a repeated window meet there. Equal strings become one, and one without another string beside it is done.
+   An anchor with very many places can have as many different strings around it. Its windows go out one by one, each to
+   the bucket of its own hash, so that no bucket grows with the documents that share a passage.
 3. In a bucket the strings of each chunk form a shard. Its rotations are sorted once, which gives the shard's
    transform. The shards are then merged without sorting their suffixes together: an interleaving of all shards
    is refined, from the order by the first k bytes to that by the first k + s, by dealing it out by the symbols
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.llm.exchange import FLAGS, TWICE, Chunks, bucket_edges, contains, joined, merge_flags, pack, real_id, send, unpack
+from blotter.llm.exchange import FLAGS, Chunks, bucket_edges, contains, joined, pack, real_id, send, unpack
 from blotter.llm.hashing import Texts, as_array, as_texts, byte_values, rolling_hashes, run_hashes, slices
 
 WINDOW_BYTES, ANCHOR_BYTES = 50, 24
@@ -25,6 +27,8 @@ WINDOW_BYTES, ANCHOR_BYTES = 50, 24
 FINER = 8
 #: Shards that are merged in one bucket; the strings of further chunks join them.
 MOST_SHARDS = 256
+#: Places of an anchor from which its windows are dealt out one by one.
+MOST_PLACES = 16_000
 _MARK = np.uint64(1)
 
 
@@ -52,6 +56,15 @@ def anchors(hashes: np.ndarray, per_window: int) -> np.ndarray:
     return hashes[sliding(padded, per_window, np.maximum) == hashes]
 
 
+def add_places(keys: np.ndarray) -> np.ndarray:
+    """``keys`` sorted and distinct. Their low bits hold numbers of places, which are added up as far as the bits reach."""
+    keys = np.sort(keys)
+    if not len(keys):
+        return keys
+    first = np.flatnonzero(np.r_[True, (keys[1:] | FLAGS) != (keys[:-1] | FLAGS)])
+    return (keys[first] & ~FLAGS) | np.minimum(np.add.reduceat(keys & FLAGS, first), FLAGS)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers ``starts[i]``, ``starts[i] + 1``, ... of each range, one range after another."""
     return np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum()) if len(sizes) else np.zeros(0, np.int64)
@@ -73,6 +86,29 @@ def strings(texts: Texts, least: np.ndarray, window: int, marked: bool = False)
     return at[first], at[np.r_[first[1:], len(at)] - 1] + window, owner[first], anchor[first]
 
 
+def strings_to_send(texts: Texts, shared: np.ndarray, busy: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """First byte, end, text and key of each string around a ``shared`` anchor. Windows of a ``busy`` one are strings of their own."""
+    hashes, per_window = anchor_hashes(texts), window - ANCHOR_BYTES + 1
+    if len(hashes) < per_window:
+        return (np.zeros(0, np.int64),) * 3 + (hashes[:0],)
+    least = sliding(hashes | contains(shared, hashes), per_window, np.minimum)
+    at = np.flatnonzero(least & _MARK) if len(busy) else np.zeros(0, np.int64)
+    at = at[contains(busy, least[at] & ~FLAGS)]
+    least[at] &= ~FLAGS
+    found = strings(texts, least, window, marked=True)
+    if not len(at):
+        return found
+    at, owner = whole_windows(texts, at, window)
+    return tuple(map(np.concatenate, zip(found, (at, at + window, owner, rolling_hashes(byte_values(texts), window)[at]))))
+
+
+def whole_windows(texts: Texts, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the windows that start ``at`` which lie in one text, and that text."""
+    owner = texts.owner(at)
+    inside = at + window <= texts.offsets[owner + 1]
+    return at[inside], owner[inside]
+
+
 def string_digests(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, most_bytes: int = 1 << 20) -> np.ndarray:
     """Hashes of strings that lie one after another in ``data``, worked out a megabyte at a time."""
     cuts = np.unique(np.searchsorted(begins, np.arange(0, len(data), most_bytes)))
@@ -166,38 +202,38 @@ def earliest_owners(data: np.ndarray, sizes: np.ndarray, shard: np.ndarray, owne
     return out[ranges(edges[:-1], sizes - width + 1)]
 
 
-def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_BYTES) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_BYTES,
+                          most_places: int = MOST_PLACES) -> DataFrame:
     """For every row: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that stay.
 
     A byte of the UTF-8 text goes if a string of ``window`` bytes covers it that also starts somewhere in a document with
     a smaller id. Strings may overlap and are judged on the input; none reaches into another document. Null and empty texts
     have no bytes. Rows with the same id never remove bytes from each other; a null id counts as the largest.
+    ``most_places`` bounds the strings that meet around one anchor; it does not change the result.
     """
     chunks = Chunks(docs, id_col, text_col)
     buckets, per_window = chunks.n, window - ANCHOR_BYTES + 1
 
     def offer(chunk: int, rows: pa.Table):
-        found = [merge_flags(anchors(anchor_hashes(as_texts(texts)), per_window)) for _, texts in slices(rows["text"])]
-        yield from send(buckets, chunk, merge_flags(np.concatenate(found)))
+        found = [add_places(anchors(anchor_hashes(as_texts(texts)), per_window) | _MARK) for _, texts in slices(rows["text"])]
+        yield from send(buckets, chunk, add_places(np.concatenate(found)))
 
     def answer(rows: list[dict]):
-        merged = merge_flags(joined(rows))
-        shared = merged[(merged & TWICE) > 0] & ~FLAGS
+        merged = add_places(joined(rows))
+        places, merged = merged & FLAGS, merged & ~FLAGS
+        shared, busy = merged[places > 1], merged[places > most_places]
         for r in rows:
             own = unpack(r["keys"]) & ~FLAGS
             if (some := own[contains(shared, own)]).size:
-                yield {"chunk": r["chunk"], "bucket": r["bucket"], "keys": pack(some), "extra": []}
+                yield {"chunk": r["chunk"], "bucket": r["bucket"], "keys": pack(some | contains(busy, some)), "extra": []}
 
     def cut(chunk: int, rows: pa.Table, returned: list[dict]):
         """The strings around shared anchors, distinct within the chunk, with their first and last owner."""
         shared, ids, parts = joined(returned), rows["id"].to_numpy(), []
+        busy, shared = shared[(shared & _MARK) > 0] & ~FLAGS, shared & ~FLAGS
         for start, column in slices(rows["text"]) if len(shared) else ():
             texts = as_texts(column)
-            hashes = anchor_hashes(texts)
-            if len(hashes) < per_window:
-                continue
-            least = sliding(hashes | contains(shared, hashes), per_window, np.minimum)
-            begins, ends, owner, anchor = strings(texts, least, window, marked=True)
+            begins, ends, owner, anchor = strings_to_send(texts, shared, busy, window)
             if not len(begins):
                 continue
             digests, holder = run_hashes(byte_values(texts), begins, ends), ids[start + owner]
@@ -261,15 +297,18 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         keys, start, stop, first = map(np.concatenate, zip(none, *((unpack(r["keys"]), *(unpack(x, np.int64) for x in r["extra"])) for r in returned)))
         order = np.argsort(keys, kind="stable")
         keys, start, stop, first = keys[order], start[order], stop[order], first[order]
+        single = keys[(start == 0) & (stop == 1)]  # all strings of one window are among them
         ids, out = rows["id"].to_numpy(), []
         for row, column in slices(rows["text"]):
             texts = as_texts(column)
             change = np.zeros(len(texts.data) + 1, dtype=np.int64)
             if len(keys) and len(texts.data) >= window:
                 begins, ends, owner, _ = strings(texts, sliding(anchor_hashes(texts), per_window, np.minimum), window)
-                own = run_hashes(byte_values(texts), begins, ends)
+                values = byte_values(texts)
+                own, windows = run_hashes(values, begins, ends), rolling_hashes(values, window)
                 some = contains(keys, own)
-                begins, owner, own = begins[some], owner[some], own[some]
+                at, holder = whole_windows(texts, np.flatnonzero(contains(single, windows)), window)
+                begins, owner, own = np.r_[begins[some], at], np.r_[owner[some], holder], np.r_[own[some], windows[at]]
                 low = np.searchsorted(keys, own)
                 count = np.searchsorted(keys, own, side="right") - low
                 span, string = ranges(low, count), np.repeat(np.arange(len(own)), count)

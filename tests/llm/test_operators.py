@@ -66,6 +66,23 @@ def test_repeated_strings(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, plain.sha(bytes(r.kept))) for r in out} == plain.repeated_bytes(_docs())
 
 
+def test_repeated_strings_around_busy_anchors(docs):
+    out = suffix_dedup.drop_repeated_strings(docs, most_places=5).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, plain.sha(bytes(r.kept))) for r in out} == plain.repeated_bytes(_docs())
+
+
+def test_no_key_gathers_the_surroundings_of_a_shared_passage():
+    import pyarrow as pa
+    draw = random.Random(4)
+    own = lambda: "".join(draw.choice("abcdefgh ") for _ in range(80))
+    texts = suffix_dedup.as_texts(pa.array([own() + "a passage that all of these texts have in common" + own() for _ in range(300)]))
+    found = suffix_dedup.add_places(suffix_dedup.anchors(suffix_dedup.anchor_hashes(texts), 27) | np.uint64(1))
+    places, anchors = found & suffix_dedup.FLAGS, found & ~suffix_dedup.FLAGS
+    begins, ends, _, keys = suffix_dedup.strings_to_send(texts, anchors[places > 1], anchors[places > 20], 50)
+    strings = {(k, texts.data[a:b].tobytes()) for k, a, b in zip(keys.tolist(), begins, ends)}
+    assert len(strings) > 300 and max(np.unique([k for k, _ in strings], return_counts=True)[1]) <= 20
+
+
 def test_near_copies(docs):
     assert _rows(ngram_join.near_copy_groups(docs)) == plain.near_copies(_docs())
 
