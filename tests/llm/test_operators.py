@@ -119,6 +119,13 @@ def test_personal_data(spark):
     assert spans == {i: plain.personal_data(t)[1] for i, t in enumerate(texts)}
 
 
+def test_a_long_credential_is_covered_whole(spark):
+    text = "see token=" + "aB3." * 5000 + " here"  # made up for the test
+    docs = spark.createDataFrame([(text,)], "text string")
+    found = pii.matches(docs, {"credential": pii.MORE["credential"]}).first()["credential"]
+    assert [(m.start, m.end) for m in found] == [(4, len(text) - 5)]
+
+
 def test_tokens_of_chunks_equal_those_of_the_text(docs, spark):
     from blotter.llm.reports import rank_file
     ranks = bpe.read_ranks(spark, rank_file())
