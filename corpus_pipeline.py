@@ -36,10 +36,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, and the text decoded from them."""
-    ranks = bpe.read_ranks(spark, rank_file())
-    rows = bpe.encode_documents(docs, ranks).select("row.*", "ids", F.size("ids").alias("n_tokens"), F.col("ids").alias("decoded_ids"))
-    return bpe.decode_ids(rows, ranks, "decoded_ids", "decoded").withColumn("text", F.col("decoded").cast("string")).drop("decoded")
+    """Documents with ``ids``, the token ids of each text, their number ``n_tokens``, and the text decoded from them.
+
+    These columns replace any of the same names.
+    """
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "ids", "n_tokens")]
+    rows = bpe.encode_documents(docs, bpe.read_ranks(spark, rank_file()), decoded="decoded")
+    return rows.select(*kept, "ids", F.size("ids").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
