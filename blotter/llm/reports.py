@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, decontaminate, exact_dedup, html_text, ngram_join, pii, substring_dedup, suffix_dedup, token_rollups, toxicity
+from blotter.llm import (bpe, decontaminate, exact_dedup, filter_audit, html_text, ngram_join, pii, quality_rules, substring_dedup, suffix_dedup,
+                         token_rollups, toxicity)
 from blotter.llm.common import read_table, stored, text_of
 from blotter.session import run_folder
 
@@ -95,3 +96,21 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = stored(bpe.encode_documents(docs, bpe.read_ranks(spark, ranks)).select("row.*", F.size("ids").cast("long").alias("n_tokens")))
     rollup.commit("count", token_rollups.changes(estimated(counts), counts))
     return rollup.totals()
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols, repeated lines and repeated passages of each document, and whether it is worth keeping."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what five common filters remove in every order: too short (A), too few different words (B), too many
+    capitals (C), symbols of markup and code (D), copies of a document with a smaller id (E)."""
+    docs = read_table(spark, data_dir, "documents")
+    letters = filter_audit.text_filters()
+    judged = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text", *(fails.alias(name) for name, fails in letters.items()))
+    rows = filter_audit.flag_copies(judged).select("row.*", F.col("is_copy").alias("E"))
+    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    both = rows.join(labels, F.col("doc_id") == F.col("labelled"), "left")
+    return filter_audit.audit_filters(both, {name: F.col(name) for name in "ABCDE"}, F.col("source"), F.col("good"), F.col("toxic"))
