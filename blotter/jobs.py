@@ -19,7 +19,7 @@ import argparse
 import inspect
 import sys
 
-from blotter.plans import feed, ingest, messages, profiles, quality, streams
+from blotter.plans import alerts, feed, ingest, messages, neighbourhood, profiles, quality, streams
 from blotter.streaming.runner import Run
 
 JOBS = {
@@ -53,10 +53,14 @@ JOBS = {
     "monthly_counts_by_place": profiles.monthly_counts_by_place,
     "hotspot_kmeans": profiles.hotspot_kmeans,
     "hotspot_assignment_by_category": profiles.hotspot_assignment_by_category,
+    "neighbourhood_report": neighbourhood.neighbourhood_report,
+    "category_trend_direction": neighbourhood.category_trend_direction,
+    "safer_schedule_by_place": neighbourhood.safer_schedule_by_place,
     # Data quality.
     "data_quality_summary": quality.data_quality_summary,
     "duplicate_incident_ids": quality.duplicate_incident_ids,
     "deduplicate_incidents": quality.deduplicate_incidents,
+    "clean_incident_table": quality.clean_incident_table,
     "category_code_conflicts": quality.category_code_conflicts,
     "victim_age_quantiles_by_category": quality.victim_age_quantiles_by_category,
     "report_delay_quantiles": quality.report_delay_quantiles,
@@ -71,6 +75,7 @@ JOBS = {
     "hourly_incident_count": streams.hourly_incident_count,
     "hourly_near_count": streams.hourly_near_count,
     "hourly_near_count_by_place": streams.hourly_near_count_by_place,
+    "near_place_alerts": alerts.near_place_alerts,
     "hourly_category_counts": streams.hourly_category_counts,
     "hourly_top_categories": streams.hourly_top_categories,
     "hourly_top_areas": streams.hourly_top_areas,

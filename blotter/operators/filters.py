@@ -9,33 +9,38 @@ from pyspark.sql import functions as F
 
 from blotter.functions.temporal import seeded_uniform
 
+#: Copies of one row that are numbered at a time.
+COPIES = 100_000
+
 
 def filter_exclude(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     """``NOT IN``: rows whose value is not among ``values``; NULL rows are dropped too."""
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
 
 
-def sample_fraction(df: DataFrame, fraction: float = 0.1, seed: int = 0,
-                    key: Sequence[str] | None = None) -> DataFrame:
-    """Bernoulli sample without replacement: each row kept with probability ``fraction``.
+def _numbered_copies(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row for each of the ``_copies`` of a row, with its ``_number``, made in blocks of bounded size."""
+    blocks = counted.select(*columns, "_copies", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES).cast("long"))).alias("_from"))
+    return blocks.select(*columns, F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + COPIES, F.col("_copies")) - 1)).alias("_number"))
+
+
+def _draw(df: DataFrame, seed: int, share) -> DataFrame:
+    """``df`` with each row kept with the probability that ``share`` gives for the number of all rows."""
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    drawn = seeded_uniform(seed, "sample", *columns, "_number") < share(counted.select(F.sum("_copies")))
+    return _numbered_copies(counted, columns).where(drawn).select(*columns)
+
 
-    Without ``key`` Spark's per-partition sampler decides, which repeats for the
-    same seed and input layout. With ``key`` the decision is a seeded hash of
-    those columns, which also repeats after repartitioning.
+def sample_fraction(df: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+    """A sample without replacement: each row is kept with probability ``fraction``, whatever the others do.
+
+    A hash of the seed, the row and the row's number among its copies decides. So a seed gives the same rows on any
+    cluster, and of many equal rows a share is kept.
     """
-    if fraction <= 0:
-        return df.where(F.lit(False))
-    if fraction >= 1:
-        return df
-    if key:
-        return df.where(seeded_uniform(seed, "sample", *key) < F.lit(float(fraction)))
-    return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
-
-
-def sample_about(df: DataFrame, n: int = 1000, seed: int = 0, key: Sequence[str] | None = None) -> DataFrame:
-    """About ``n`` rows: each kept with probability min(1, n / N), N = row count.
-    Empty input gives empty output."""
-    total = df.count()
-    if total == 0:
-        return df
-    return sample_fraction(df, min(1.0, n / total), seed, key)
+    return _draw(df, seed, lambda _: F.lit(float(fraction)))
+
+
+def sample_about(df: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
+    """About ``n`` rows, drawn as in :func:`sample_fraction`; all rows if there are no more than ``n``."""
+    return _draw(df, seed, lambda total: F.lit(float(n)) / total.scalar())

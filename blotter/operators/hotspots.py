@@ -12,53 +12,28 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Far more rounds than k-means takes to settle on a plane.
+MOST_ROUNDS = 100_000
+
 
 def assemble_features(df: DataFrame, cols: Sequence[str] = ("lat", "lon"), out: str = "features") -> DataFrame:
     """Pack unscaled coordinates into a vector column; rows with a NULL are skipped."""
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="skip").transform(df)
 
 
-def _centre_drift(feats: DataFrame, model: KMeansModel) -> float:
-    """Largest distance between a centre and the mean of the points it is
-    assigned: 0 when the fit has converged. One aggregation pass."""
-    means = (model.transform(feats)
-             .select("prediction", vector_to_array("features").alias("x"))
-             .groupBy("prediction").agg(F.avg(F.col("x")[0]).alias("a"), F.avg(F.col("x")[1]).alias("b"))
-             .collect())
-    centers = model.clusterCenters()
-    return max((((centers[r["prediction"]][0] - r["a"]) ** 2 + (centers[r["prediction"]][1] - r["b"]) ** 2) ** 0.5
-                for r in means), default=0.0)
-
-
-def fit_hotspots(points: DataFrame, k: int = 10, seed: int = 32, max_iter: int = 20,
-                 cols: Sequence[str] = ("lat", "lon"), init_steps: Sequence[int] = (10, 20, 40)) -> KMeansModel:
-    """Fit k-means on the points with at most ``max_iter`` Lloyd rounds.
-
-    Rounds stop early only when no centre moves, so a converged fit has every
-    centre at the mean of its points. Where the rounds start depends on the
-    k-means|| seeding, which in turn depends on how the points are
-    partitioned; so the fit tries deeper seedings (``init_steps`` oversampling
-    rounds) until one converges within the round budget, and otherwise keeps
-    the fit whose centres lie closest to their points' means.
+def fit_hotspots(points: DataFrame, k: int = 10, seed: int = 32, cols: Sequence[str] = ("lat", "lon"), tolerance: float = 1e-7) -> KMeansModel:
+    """Fit k-means, with as many rounds as it takes until no centre moves by more than ``tolerance``.
+
+    Each centre is then the mean of its points. Equal points are one with their number as its weight, so a round costs
+    no more than the distinct coordinates.
     """
-    feats = assemble_features(points.select(*cols), cols).select("features").persist()
+    weighted = points.groupBy(*cols).agg(F.count("*").cast("double").alias("weight"))
+    feats = assemble_features(weighted, cols).select("features", "weight").persist()
     try:
-        best, best_drift = None, None
-        for steps in init_steps:
-            model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||",
-                           initSteps=steps, featuresCol="features").fit(feats)
-            if model.summary.numIter < max_iter:
-                return model
-            drift = _centre_drift(feats, model)
-            if best is None or drift < best_drift:
-                best, best_drift = model, drift
-            if drift == 0.0:
-                break
-        return best
+        return KMeans(k=k, seed=seed, maxIter=MOST_ROUNDS, tol=tolerance, featuresCol="features", weightCol="weight").fit(feats)
     finally:
         feats.unpersist()
 

@@ -295,10 +295,9 @@ def top_category_trends(spark: SparkSession, data_dir: str, k: int = 30) -> Data
     """Monthly series of the ``k`` most frequent near categories, each without its
     own last month, labelled 'year/month'. The top k are chosen before trimming;
     a NULL category among them yields no series."""
-    near = incidents_near_places(spark, data_dir)
-    top = top_k(count_by(near, ["category"]), measure_order("count", ["category"]), k)
-    monthly = monthly_counts(near, "occurred_date", ["category"])
-    series = keep_top_keys(monthly, top, "category")
+    monthly = monthly_counts(incidents_near_places(spark, data_dir), "occurred_date", ["category"])
+    totals = monthly.groupBy("category").agg(F.sum("count").alias("count"))
+    series = keep_top_keys(monthly, top_k(totals, measure_order("count", ["category"]), k), "category")
     order = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
     trimmed = trim_last_period(series, ["category"], order)
     return trimmed.select(
@@ -366,17 +365,13 @@ SELECT rank, cell_lat, cell_lon, count, count / (SELECT sum(count) FROM c) AS sh
 
 
 def heatmap_sample_points(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
-    """About ``n`` random near incident points (each kept with probability min(1, n/N)).
-
-    A seeded hash of the row decides, so a seed gives the same rows on any cluster; equal rows stay or go together."""
-    pts = incidents_near_places(spark, data_dir).select("incident_id", "lat", "lon")
-    return sample_about(pts, n, seed, key=pts.columns)
+    """About ``n`` random near incident points: each is kept with probability min(1, n/N), the same ones for a seed."""
+    return sample_about(incidents_near_places(spark, data_dir).select("incident_id", "lat", "lon"), n, seed)
 
 
 def watched_sample_points(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """A Bernoulli sample of near assaults, burglaries and robberies, decided by a seeded hash of the row."""
-    pts = _watched_near(spark, data_dir).select("incident_id", "category", "lat", "lon")
-    return sample_fraction(pts, fraction, seed, key=pts.columns)
+    """A random share of the near assaults, burglaries and robberies, the same rows for a seed."""
+    return sample_fraction(_watched_near(spark, data_dir).select("incident_id", "category", "lat", "lon"), fraction, seed)
 
 
 # --- per place ---------------------------------------------------------------------------------
@@ -419,22 +414,20 @@ SELECT place_id, CAST(year(occurred_date) AS INT) AS year, CAST(month(occurred_d
 
 # --- hotspots ----------------------------------------------------------------------------------
 
-def fit_hotspot_model(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 32, max_iter: int = 20,
-                      model_path: str | None = None):
+def fit_hotspot_model(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 32, model_path: str | None = None):
     """Fit the hotspot k-means on near watched incidents; save it when a path is given."""
-    model = fit_hotspots(_watched_near(spark, data_dir), k=k, seed=seed, max_iter=max_iter)
+    model = fit_hotspots(_watched_near(spark, data_dir), k=k, seed=seed)
     if model_path:
         model.write().overwrite().save(model_path)
     return model
 
 
-def hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 32, max_iter: int = 20,
-                   model_path: str | None = None) -> DataFrame:
+def hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 32, model_path: str | None = None) -> DataFrame:
     """Ten hotspot centres of near assaults, burglaries and robberies, with the size
     of each cluster and the total cost. The fitted model is saved below the
     checkpoint folder (or ``model_path``) for later assignment."""
     path = model_path or f"{run_folder(spark, 'hotspot_model')}/model"
-    model = fit_hotspot_model(spark, data_dir, k, seed, max_iter, path)
+    model = fit_hotspot_model(spark, data_dir, k, seed, path)
     return hotspot_summary(_watched_near(spark, data_dir), hotspot_centers(model))
 
 

@@ -19,6 +19,7 @@ from blotter.operators.places import parse_incident_fields
 from blotter.operators.ranking import preview
 from blotter.plans.incident_sql import POINT_REGEX
 from blotter.schema import INCIDENT_NAMES
+from blotter.session import run_folder
 from blotter.sources.tables import read_incidents
 
 QUANTILE_ACCURACY = 10_000
@@ -106,6 +107,49 @@ def write_deduplicated_incidents(spark: SparkSession, data_dir: str, out_path: s
     deduplicate_incidents(spark, data_dir).write.mode("overwrite").parquet(out_path)
 
 
+def _usual_text(incidents: DataFrame, code: str, text: str) -> DataFrame:
+    """The most frequent ``text`` of each ``code``, the first in code-point order among equals."""
+    counts = incidents.where(F.col(code).isNotNull() & F.col(text).isNotNull()).groupBy(code, text).agg(F.count("*").alias("n"))
+    return counts.groupBy(code).agg(F.min(F.struct((-F.col("n")).alias("n"), text))[text].alias(f"usual_{text}"))
+
+
+def clean_incidents(incidents: DataFrame) -> DataFrame:
+    """Incidents without exact repeats, with one text for each category code and area, real dates and points, and no impossible values."""
+    rules, point = _invalid_rules(), parse_point(F.col("location"))
+    valid = lambda c: F.when(~rules[c], F.col(c)).alias(c)
+    coordinate = lambda c: F.when(~rules["location"], point[c]).alias(c)
+    named = incidents.dropDuplicates().join(_usual_text(incidents, "category_code", "category"), "category_code", "left").join(
+        _usual_text(incidents, "area_id", "area"), "area_id", "left")
+    return named.select(
+        "incident_id", parse_date("date_reported").alias("reported_date"), parse_date("date_occurred").alias("occurred_date"), valid("time_occurred"),
+        "area_id", F.coalesce("usual_area", "area").alias("area"), "category_code", F.coalesce("usual_category", "category").alias("category"),
+        valid("victim_age"), "victim_sex", "premise", "address", coordinate("lat"), coordinate("lon"))
+
+
+def clean_incident_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The cleaned incident table, written to ``out``; see :func:`clean_incidents`."""
+    out = out or f"{run_folder(spark, 'clean_incident_table')}/incidents"
+    clean_incidents(read_incidents(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+CLEAN_INCIDENT_TABLE_SQL = rf"""
+WITH c AS (SELECT category_code, category, count(*) AS n FROM incident_reports WHERE category_code IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+cc AS (SELECT category_code, category FROM c QUALIFY row_number() OVER (PARTITION BY category_code ORDER BY n DESC, category) = 1),
+a AS (SELECT area_id, area, count(*) AS n FROM incident_reports WHERE area_id IS NOT NULL AND area IS NOT NULL GROUP BY ALL),
+aa AS (SELECT area_id, area FROM a QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY n DESC, area) = 1),
+p AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(location, '{POINT_REGEX}', 1), '') AS DOUBLE) AS y,
+             TRY_CAST(NULLIF(regexp_extract(location, '{POINT_REGEX}', 2), '') AS DOUBLE) AS x FROM (SELECT DISTINCT * FROM incident_reports))
+SELECT incident_id,
+       CASE WHEN regexp_matches(date_reported, '^\d{{1,2}}/\d{{1,2}}/\d{{4}}$') THEN CAST(try_strptime(date_reported, '%m/%d/%Y') AS DATE) END AS reported_date,
+       CASE WHEN regexp_matches(date_occurred, '^\d{{1,2}}/\d{{1,2}}/\d{{4}}$') THEN CAST(try_strptime(date_occurred, '%m/%d/%Y') AS DATE) END AS occurred_date,
+       CASE WHEN time_occurred BETWEEN 0 AND 2359 AND time_occurred % 100 < 60 THEN time_occurred END AS time_occurred,
+       area_id, coalesce(aa.area, p.area) AS area, category_code, coalesce(cc.category, p.category) AS category,
+       CASE WHEN victim_age >= 1 THEN victim_age END AS victim_age, victim_sex, premise, address,
+       CASE WHEN y != 0 OR x != 0 THEN y END AS lat, CASE WHEN y != 0 OR x != 0 THEN x END AS lon
+FROM p LEFT JOIN cc USING (category_code) LEFT JOIN aa USING (area_id)"""
+
+
 def category_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that appear with two or more distinct description texts, one row per
     (code, text) with its row count and the number of texts of the code."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from blotter.schema import CSV_LINES_SCHEMA, INCIDENT_SCHEMA, MESSAGE_LOG_SCHEMA, PLACES_SCHEMA
 
@@ -32,6 +33,24 @@ def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CSV_LINES_SCHEMA).parquet(table_path(data_dir, "incident_csv_lines"))
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as ``file_name`` (the whole path), ``line_no`` from 1, and ``line``.
+
+    Spark reads large files in splits. The lines of each split are counted first; those of the splits before it in
+    the same file tell the number of its first line, so no line is moved to be numbered. A carriage return stays.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    splits = lines.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    # One row for each split, of which the driver already holds a list.
+    numbered = lines.join(F.broadcast(starts), ["file_name", "split"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    mark = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
+    return numbered.withColumn("line", mark)
+
+
 def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read CSV files with a header row; the schema is given, or inferred when absent.
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from blotter.jobs import main
+from blotter.operators.filters import sample_about, sample_fraction
 from blotter.plans import streams
 from blotter.sources.csv_lines import _clean, split_fields
 from blotter.sources.tables import scan_csv
@@ -94,3 +95,13 @@ def test_the_command_line_resumes_streams(spark, tmp_path):
 def test_csv_files_are_read_with_quotes(spark, tmp_path):
     (tmp_path / "a.csv").write_text('DR Number,Address\n1,"1 MAIN ST, ""REAR"""\n')
     assert [tuple(r) for r in scan_csv(spark, str(tmp_path), "id long, address string").collect()] == [(1, '1 MAIN ST, "REAR"')]
+
+
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    df = spark.createDataFrame([(1, None)] * 3000 + [(k, 0.5) for k in range(3000)], "id long, lat double")
+    kept = sample_fraction(df, 0.1, seed=4)
+    copies = kept.where("lat is null").count()
+    assert abs(copies - 300) < 70 and abs(kept.count() - copies - 300) < 70
+    assert sorted(map(str, sample_fraction(df.repartition(9), 0.1, seed=4).collect())) == sorted(map(str, kept.collect()))
+    assert sample_fraction(df, 1.0).count() == sample_about(df, 10_000).count() == 6000
+    assert sample_fraction(df, 0.0).count() == sample_about(df.limit(0), 10).count() == 0

@@ -7,8 +7,9 @@ import re
 import duckdb
 import pytest
 
-from blotter.plans.ingest import ingest_incident_csv, write_ingested_csv
+from blotter.plans.ingest import ingest_incident_csv, run_ingest
 from blotter.schema import INCIDENT_COLUMNS
+from blotter.sources.tables import read_text_lines
 
 INT = re.compile(r"^[+-]?\d+$")
 
@@ -75,7 +76,8 @@ def test_ingest_matches_reference(spark, request, which, tmp_path):
     for k, rec in good.items():
         for c, v in rec.items():
             assert got[k][c] == v, (k, c, got[k][c], v)
-    counts = write_ingested_csv(spark, data_dir, str(tmp_path / "out")).collect()
+    run_ingest(spark, data_dir, str(tmp_path / "out"))
+    counts = spark.read.parquet(str(tmp_path / "out" / "line_counts")).collect()
     assert sum(r["good"] for r in counts) == len(good)
     assert sum(r["bad"] for r in counts) == len(bad)
     assert sum(r["blank"] for r in counts) == len(blank)
@@ -107,3 +109,18 @@ def test_quoted_fields_and_odd_lines(spark):
     assert row["location"] == "(1.5, 2.5)" and row["time_occurred"] == 1200
     empty = [r for r in good_rows(parsed).collect() if r["line_no"] == 6][0]
     assert empty["incident_id"] == 3 and empty["area"] is None and empty["victim_age"] is None
+
+
+def test_lines_of_split_files_are_numbered(spark, tmp_path):
+    texts = {f"{n}.csv": [f"{n} line {k}" + "x" * (k % 40) + "\r" * (k % 2) for k in range(n)] for n in (1, 7, 900)}
+    for name, lines in texts.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            file.write("\ufeff" * (name == "7.csv") + "\n".join(lines) + "\n" * (name != "1.csv"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = read_text_lines(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 10
+        found = {(r.file_name.split("/")[-1], r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {(name, k + 1): line for name, lines in texts.items() for k, line in enumerate(lines)}
