@@ -22,7 +22,7 @@ from blotter.plans.message_sql import NEAR_CTE
 from blotter.plans.streams import HOUR, messages
 from blotter.sources.tables import read_places
 from blotter.streaming.decode import decode_log, good_events
-from blotter.streaming.runner import Run, read_appended, read_latest, write_batch
+from blotter.streaming.runner import Run, compact, latest, read_appended, read_latest, write_batch
 
 #: Every event says that its hour exists. Such rows are spread over so many groups an hour.
 MARKS = 4
@@ -30,7 +30,7 @@ COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("place_id", T.LongType()),
     T.StructField("near", T.LongType()), T.StructField("crossed_at", T.TimestampType()),
 ])
-ALERT_SCHEMA = T.StructType([f for f in COUNT_SCHEMA.fields])
+ALERT_SCHEMA = COUNT_SCHEMA
 
 
 def count_until(threshold: int):
@@ -84,6 +84,7 @@ def run_near_place_alerts(spark: SparkSession, data_dir: str, run: Run = Run(),
             write_batch(named.select(*COUNT_SCHEMA.names), f"{out}/counts", batch_id)
         finally:
             named.unpersist()
+        compact(spark, f"{out}/counts", COUNT_SCHEMA, batch_id, lambda rows: latest(rows, ["window_start", "place_id"]))
 
     run.start(counts.writeStream.outputMode("update").foreachBatch(each), out)
     return out

@@ -26,11 +26,17 @@ from blotter.sources.tables import read_places, table_path
 from blotter.streaming.decode import category_keys, decode_log, good_events, rejected_messages, with_report_date
 from blotter.streaming.runner import (
     Run,
+    compact,
+    last_complete,
+    latest,
+    latest_groups,
+    newest_batch,
     read_appended,
     read_batch,
     read_last_batch,
     read_latest,
     read_latest_groups,
+    remove_own,
     versioned_sink,
     write_batch,
 )
@@ -82,6 +88,7 @@ def run_decode(spark: SparkSession, data_dir: str, run: Run = Run()) -> str:
             write_batch(rejected_messages(batch), f"{out}/quarantine", batch_id)
         finally:
             batch.unpersist()
+        compact(spark, f"{out}/quarantine", QUARANTINE_SCHEMA, batch_id, lambda rows: rows)
 
     run.start(decode_log(messages(spark, data_dir, run)).writeStream.foreachBatch(each), out)
     return out
@@ -129,6 +136,7 @@ def run_panes(spark: SparkSession, data_dir: str, metrics: Sequence[str], run: R
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(panes_of(batch), f"{out}/panes", batch_id)
+        compact(spark, f"{out}/panes", PANE_SCHEMA, batch_id, lambda rows: latest(rows, PANE_KEYS))
         if after:
             after(out, read_batch(spark, f"{out}/panes", PANE_SCHEMA, batch_id), batch_id)
 
@@ -267,9 +275,13 @@ def run_board(spark: SparkSession, data_dir: str, run: Run = Run(), horizons=(1,
             part = starts.select(F.lit(h).alias("horizon_hours"), F.explode(F.transform(
                 F.sequence(F.lit(1), F.lit(h)), lambda i: F.timestamp_add("HOUR", i, F.col("pane_start")))).alias("window_end"))
             ends = part if ends is None else ends.unionByName(part)
-        panes = panes_table(spark, out)
-        board = multi_horizon(panes, horizons, k).join(ends.distinct(), ["horizon_hours", "window_end"], "left_semi")
+        panes, widest = panes_table(spark, out), max(horizons) - 1
+        around = starts.select(F.explode(F.transform(
+            F.sequence(F.lit(-widest), F.lit(widest)), lambda i: F.timestamp_add("HOUR", i, F.col("pane_start")))).alias("pane_start")).distinct()
+        board = multi_horizon(panes.join(around, "pane_start", "left_semi"), horizons, k)
+        board = board.join(ends.distinct(), ["horizon_hours", "window_end"], "left_semi")
         write_batch(board.select(*BOARD_SCHEMA.names), f"{out}/board", batch_id)
+        compact(spark, f"{out}/board", BOARD_SCHEMA, batch_id, lambda rows: latest_groups(rows, ["horizon_hours", "window_end"]))
         if show:
             newest = panes.select(F.max("pane_start")).scalar()
             show(read_batch(spark, f"{out}/board", BOARD_SCHEMA, batch_id).where(F.col("window_end") <= newest))
@@ -329,7 +341,8 @@ def run_leaderboard(spark: SparkSession, data_dir: str, run: Run = Run(), k: int
             r = r.where(F.col("rank") <= k)
         return r.select(F.col("rank").cast("int"), "category", "count")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(versioned_sink(f"{out}/ranking", rank))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(
+        versioned_sink(f"{out}/ranking", LEADERBOARD_SCHEMA, rank, newest_batch))
     run.start(writer, out)
     return out
 
@@ -353,6 +366,7 @@ ARCHIVE_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields) + [
     T.StructField("report_date", T.DateType()),
 ])
 ARCHIVE_COLUMNS = EVENT_COLUMNS + ["report_date"]
+COMMIT_SCHEMA = T.StructType([T.StructField("report_date", T.DateType()), T.StructField("version", T.LongType())])
 
 
 def _last_per_incident(events: DataFrame) -> DataFrame:
@@ -362,31 +376,59 @@ def _last_per_incident(events: DataFrame) -> DataFrame:
     return best.select("incident_id", *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*ARCHIVE_SCHEMA.names)
 
 
+def _dates_at(spark: SparkSession, out: str, before: int | None = None) -> dict:
+    """Which version of each report date belongs to the archive, by its newest commit, or the newest ``before`` a batch."""
+    commit = last_complete(spark, f"{out}/commits", "batch", before)
+    return {} if commit is None else {r["report_date"]: r["version"] for r in spark.read.schema(COMMIT_SCHEMA).parquet(f"{out}/commits/batch={commit}").collect()}
+
+
+def _archived(spark: SparkSession, out: str, dates: dict) -> DataFrame:
+    """The rows of the given versions of report dates."""
+    paths = [f"{out}/archive/version={version}/report_date={date}" for date, version in dates.items()]
+    if not paths:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", f"{out}/archive").parquet(*paths).select(*ARCHIVE_SCHEMA.names)
+
+
 def run_archive(spark: SparkSession, data_dir: str, run: Run = Run()) -> str:
-    """Upsert decoded events into an archive keyed by incident_id.
+    """Merge decoded events into an archive with one row per incident, partitioned by report date.
 
-    Each micro-batch is reduced to the last message per incident (by arrival
-    time, partition, offset) and merged into ``<out>/changes``, a change log
-    partitioned by report date; ``archive_table`` resolves it into the current
-    row per incident, and ``compact_archive`` rewrites that as a plain table.
+    A batch rewrites only the report dates that it touches: those of its events, and those that its incidents had before.
+    The new version of these dates is written beside the old one, and a small table of the version of every date, written
+    last, makes it valid. So readers see all of a batch or nothing, and a batch that runs again starts from the same archive.
+    Versions that were replaced in this run are deleted one batch later, when readers have moved on.
     """
     out = run.folder(spark, "archive")
     events = with_report_date(good_events(decode_log(messages(spark, data_dir, run)), keep_log_position=True))
-    writer = events.writeStream.foreachBatch(
-        versioned_sink(f"{out}/changes", _last_per_incident, partition_by=["report_date"]))
-    run.start(writer, out)
+    made, replaced = set(), []
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        dates, changes = _dates_at(spark, out, batch_id), _last_per_incident(batch).persist()
+        try:
+            known = _archived(spark, out, dates).join(changes.select("incident_id"), "incident_id", "left_semi")
+            touched = {r["report_date"] for r in known.select("report_date").union(changes.select("report_date")).distinct().collect()}
+            old = _archived(spark, out, {d: v for d, v in dates.items() if d in touched})
+            merged = _last_per_incident(old.unionByName(changes))
+            merged.repartition("report_date").write.mode("overwrite").partitionBy("report_date").parquet(f"{out}/archive/version={batch_id}")
+        finally:
+            changes.unpersist()
+        filled = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{out}/archive/version={batch_id}").select("report_date").distinct().collect()
+        now = {d: v for d, v in dates.items() if d not in touched} | {r["report_date"]: batch_id for r in filled}
+        spark.createDataFrame(list(now.items()), COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/commits/batch={batch_id}")
+        while replaced:
+            remove_own(spark, replaced.pop())
+        gone = {(d, dates[d]) for d in touched if d in dates} & made
+        replaced.extend(f"{out}/archive/version={v}/report_date={d}" for d, v in gone)
+        made.difference_update(gone)
+        made.update((r["report_date"], batch_id) for r in filled)
+
+    run.start(events.writeStream.foreachBatch(each), out)
     return out
 
 
 def archive_table(spark: SparkSession, out: str) -> DataFrame:
     """The current archive: per incident, the values of its last message."""
-    changes = read_appended(spark, f"{out}/changes", ARCHIVE_SCHEMA)
-    return _last_per_incident(changes).select(*ARCHIVE_COLUMNS)
-
-
-def compact_archive(spark: SparkSession, out: str, target: str) -> None:
-    """Write the current archive as a table partitioned by report date."""
-    archive_table(spark, out).write.mode("overwrite").partitionBy("report_date").parquet(target)
+    return _archived(spark, out, _dates_at(spark, out)).select(*ARCHIVE_COLUMNS)
 
 
 def archive_incident_stream(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -414,7 +456,8 @@ def hourly_distinct_incidents_approx(spark: SparkSession, data_dir: str, run: Ru
         return b.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "messages", "incidents_approx")
 
-    run.start(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/windows", flat)), out)
+    run.start(agg.writeStream.outputMode("update").foreachBatch(
+        versioned_sink(f"{out}/windows", DISTINCT_SCHEMA, flat, lambda rows: latest(rows, ["window_start"]))), out)
     return read_latest(spark, f"{out}/windows", DISTINCT_SCHEMA, ["window_start"])
 
 
@@ -430,7 +473,8 @@ def processing_time_tick_counts(spark: SparkSession, data_dir: str, run: Run = R
     events = good_events(decode_log(messages(spark, data_dir, run), ["location", "category"])).withColumn(
         "processed_ts", F.current_timestamp())
     agg = pane_counts(events, metrics, _watched(spark, data_dir), size=tick, ts="processed_ts")
-    run.start(agg.writeStream.outputMode("update").foreachBatch(versioned_sink(f"{out}/panes", panes_of)), out)
+    run.start(agg.writeStream.outputMode("update").foreachBatch(
+        versioned_sink(f"{out}/panes", PANE_SCHEMA, panes_of, lambda rows: latest(rows, PANE_KEYS))), out)
     panes = panes_table(spark, out).withColumnRenamed("pane_start", "tick_start")
     top = ranked(panes.where("metric = 'category'"), ["tick_start"], k).withColumn("rank", F.col("rank").cast("int"))
     return panes.where("metric != 'category'").withColumn("rank", F.lit(None).cast("int")).unionByName(top).select(

@@ -200,8 +200,8 @@ def test_archive_keeps_last_message(spark, sf001, ref):
     assert got == last
 
 
-def _split_log(src_dir: str, parts: int) -> list[str]:
-    table = pq.read_table(f"{src_dir}/incident_messages.parquet").sort_by("log_offset")
+def _split_log(src_dir: str, parts: int, order: str = "log_offset") -> list[str]:
+    table = pq.read_table(f"{src_dir}/incident_messages.parquet").sort_by(order)
     folder = tempfile.mkdtemp(prefix="blotter-log-")
     step = (table.num_rows + parts - 1) // parts
     paths = []
