@@ -17,9 +17,9 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.llm.common import text_of
-from pyspark.sql import functions as F
 
 #: Elements whose content is dropped whole.
 DROPPED = frozenset("script style noscript template iframe object svg canvas select textarea button form nav aside footer head dialog menu".split())
@@ -28,9 +28,15 @@ BLOCKS = frozenset("""address article blockquote body caption center dd details
 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark what surrounds an article.
-AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|"
-                    r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+#: Names of a class, id or role that mark what surrounds an article. A name counts as a whole, with such additions as in
+#: ``site-footer`` or ``comments-list``: ``has-sidebar`` and ``comments-open`` say something about the page, not about the element.
+AROUND = re.compile(r"(?:(?:site|page|main|top|bottom|left|right|global|user|post|article)[_-])?"
+                    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|"
+                    r"newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
+                    r"(?:[_-](?:area|bar|block|box|buttons?|container|content|inner|items?|links?|list|notices?|posts?|section|slot|thread|unit|wrapper|wrap|\d+))*", re.I)
+#: What a form holds if it goes around the whole page.
+_PAGE_IN_FORM = re.compile(r"<(?:article|main|h1)[\s>]|(?:<p[\s>].*?){3}", re.I | re.S)
+_FORM_END = re.compile(r"</form\s*>", re.I)
 #: Frequent short words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""a and are as at be by for from has he in is it of on or that the this to was were will with
 auf aus das dem den der des die ein eine für im ist mit nicht sich sie und von zu
@@ -39,6 +45,8 @@ al como con del el es las lo los más no para por se su una y""".split())
 
 #: Characters from which a block is long, and below which it is short.
 LONG_CHARS, SHORT_CHARS = 200, 70
+#: Share of stop words on a whole page below which it is in none of the languages that the list knows.
+STOPS_KNOWN = 0.05
 #: Shares of stop words that speak for running text, and share of linked characters that speaks against it.
 STOPS_HIGH, STOPS_LOW, LINKS_HIGH = 0.30, 0.10, 0.5
 
@@ -55,8 +63,23 @@ class Block:
     heading: bool
 
 
-def blocks(page: str) -> list[Block]:
-    """The blocks of ``page`` outside dropped elements, in page order, with character references decoded."""
+def is_around(attributes: str) -> bool:
+    """Whether a class, id or role marks an element as something beside the article."""
+    marks = (name for found in _MARK.findall(attributes) for name in "".join(found).split())
+    return any(AROUND.fullmatch(name) for name in marks)
+
+
+def holds_page(page: str, at: int) -> bool:
+    """Whether the form that begins before ``at`` goes around the page instead of standing in it."""
+    end = _FORM_END.search(page, at)
+    return bool(_PAGE_IN_FORM.search(page, at, end.start() if end else len(page)))
+
+
+def blocks(page: str, use_marks: bool = True) -> list[Block]:
+    """The blocks of ``page`` outside dropped elements, in page order, with character references decoded.
+
+    Without ``use_marks``, elements are dropped by their kind only, not by class, id or role.
+    """
     found: list[Block] = []
     parts: list[str] = []
     linked = at = 0
@@ -121,9 +144,8 @@ def blocks(page: str) -> list[Block]:
                 continue
             if name == "p" and open_tags and open_tags[-1][0] == "p":
                 dropping -= open_tags.pop()[1]
-            marks = " ".join(a or b or c for a, b, c in _MARK.findall(m[3])) if m[3] else ""
-            dropped = name in DROPPED or name == "header" and not articles or bool(
-                marks and name not in ("body", "html", "article", "main") and AROUND.search(marks))
+            dropped = name in DROPPED and not (name == "form" and holds_page(page, at)) or name == "header" and not articles or (
+                use_marks and name not in ("body", "html", "article", "main") and bool(m[3]) and is_around(m[3]))
             open_tags.append((name, dropped))
             dropping += dropped
             articles += name in ("article", "main")
@@ -132,13 +154,20 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def first_pass(block: Block) -> bool | None:
-    """Whether a block is content, from its own length and densities; ``None`` if it is too short to tell."""
+def stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?%*#&$") in STOP_WORDS for w in words) / len(words)
+
+
+def first_pass(block: Block, known: bool = True) -> bool | None:
+    """Whether a block is content, from its own length and densities; ``None`` if it is too short to tell.
+
+    If the language of the page isn't ``known``, length and links decide alone.
+    """
     size = len(block.text)
     if block.linked > LINKS_HIGH * size:
         return False
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?%*#&$") in STOP_WORDS for w in words) / len(words)
+    stops = stop_share(block.text) if known else 1.0
     if size >= LONG_CHARS:
         return True if stops >= STOPS_LOW or block.article else None
     if size >= SHORT_CHARS and stops >= STOPS_HIGH:
@@ -171,11 +200,18 @@ def second_pass(labels: list[bool | None], inside: list[bool]) -> list[bool]:
 
 
 def main_text(page: str) -> str:
-    """The article of an HTML page: its content blocks, joined by one blank."""
-    found = blocks(page)
-    if any(b.article for b in found):
-        found = [b for b in found if b.article]
-    labels = second_pass([first_pass(b) for b in found], [b.article for b in found])
+    """The article of an HTML page: its content blocks, joined by one blank.
+
+    If nothing is left because a mark went around the whole article, the page is read again without regard to marks.
+    """
+    for use_marks in (True, False):
+        found = blocks(page, use_marks)
+        if any(b.article for b in found):
+            found = [b for b in found if b.article]
+        known = stop_share(" ".join(b.text for b in found)) >= STOPS_KNOWN if found else True
+        labels = second_pass([first_pass(b, known) for b in found], [b.article for b in found])
+        if any(labels):
+            break
     return " ".join(b.text for b, keep in zip(found, labels) if keep)
 
 
