@@ -19,7 +19,7 @@ import argparse
 import inspect
 import sys
 
-from blotter.plans import alerts, feed, ingest, ledger, messages, neighbourhood, profiles, quality, streams
+from blotter.plans import alerts, feed, ingest, ledger, messages, neighbourhood, profiles, quality, replay, risk, streams, updates
 from blotter.streaming.runner import Run
 
 JOBS = {
@@ -56,6 +56,8 @@ JOBS = {
     "neighbourhood_report": neighbourhood.neighbourhood_report,
     "category_trend_direction": neighbourhood.category_trend_direction,
     "safer_schedule_by_place": neighbourhood.safer_schedule_by_place,
+    "holiday_effect_by_category": risk.holiday_effect_by_category,
+    "near_repeat_risk": risk.near_repeat_risk,
     # Data quality.
     "data_quality_summary": quality.data_quality_summary,
     "duplicate_incident_ids": quality.duplicate_incident_ids,
@@ -68,7 +70,9 @@ JOBS = {
     "attach_coordinates_by_self_join": quality.attach_coordinates_by_self_join,
     # Ingest and feed.
     "ingest_incident_csv": ingest.ingest_incident_csv,
-    "build_incident_feed": feed.build_incident_feed,
+    "update_incident_table": updates.update_incident_table,
+    "build_incident_feed": feed.publish_incident_feed,
+    "simulated_live_board": replay.simulated_live_board,
     # Streams over the message log.
     "decode_incident_messages": streams.decode_incident_messages,
     "message_quarantine": streams.message_quarantine,

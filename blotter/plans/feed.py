@@ -20,6 +20,7 @@ from blotter.functions.temporal import delay_timestamp, seeded_unit_hash
 from blotter.functions.text import is_watched
 from blotter.operators.places import parse_incident_fields
 from blotter.schema import INCIDENT_NAMES
+from blotter.session import run_folder
 from blotter.sources.messages import write_events
 from blotter.sources.tables import read_incidents
 
@@ -49,6 +50,14 @@ def shard_and_sort(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartitionByRange(n, "shard_id", "report_ts").sortWithinPartitions("shard_id", "report_ts")
 
 
+def publish_incident_feed(spark: SparkSession, data_dir: str, path: str | None = None, seed: int = 0) -> DataFrame:
+    """Write the feed to ``path``, one folder per shard with its messages in order of report time, and return what was written."""
+    path = path or f"{run_folder(spark, 'incident_feed')}/messages"
+    feed = build_incident_feed(spark, data_dir, seed)
+    shard_and_sort(feed).write.partitionBy("shard_id").parquet(path)
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
+
+
 def write_incident_feed(spark: SparkSession, data_dir: str, path: str, seed: int = 0, **kwargs) -> None:
     """Write the feed as text, one JSON message per line, one folder per shard."""
     write_events(shard_and_sort(build_incident_feed(spark, data_dir, seed, **kwargs)), path,

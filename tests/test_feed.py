@@ -11,8 +11,9 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from blotter.plans.feed import build_incident_feed, write_incident_feed
+from blotter.plans.feed import build_incident_feed, publish_incident_feed, write_incident_feed
 from blotter.streaming.decode import decode_log
+from tests.conftest import rows_of_spark
 
 
 def test_feed_round_trips_and_balances(spark, sf001):
@@ -65,3 +66,11 @@ def test_written_shards_are_time_ordered(spark, sf001, tmp_path):
             with open(f) as fh:
                 times.extend(json.loads(line)["Stream Time"] for line in fh)
         assert times == sorted(times) and times
+
+
+def test_published_messages_are_those_of_the_feed(spark, sf0001, tmp_path):
+    written = publish_incident_feed(spark, sf0001, str(tmp_path / "feed"), seed=5)
+    assert rows_of_spark(written) == rows_of_spark(build_incident_feed(spark, sf0001, seed=5))
+    for shard in range(4):
+        times = [r.report_ts for f in sorted(glob.glob(f"{tmp_path}/feed/shard_id={shard}/part-*")) for r in spark.read.parquet(f).collect()]
+        assert times == sorted(times) and times
