@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,7 +22,11 @@ def attach_columns(df: DataFrame, others: Sequence[DataFrame], key: str) -> Data
     return out
 
 
-def keep_top_keys(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is among the keys of ``top``, a top-k table of
-    at most k rows (so it is broadcast). NULL keys never match."""
-    return df.join(F.broadcast(top.select(key)), on=key, how="left_semi")
+def keep_top_keys(counts: DataFrame, key: str, k: int, measure: str = "count") -> DataFrame:
+    """The rows of the ``k`` keys with the largest sums of ``measure``, ties by key; a NULL key takes a place but keeps no rows.
+
+    ``counts`` is an aggregate of bounded size. It is read once: each row gets its key's sum, and the sums are ranked.
+    """
+    total = counts.withColumn("_total", F.sum(measure).over(Window.partitionBy(key)))
+    place = F.dense_rank().over(Window.orderBy(F.col("_total").desc(), F.col(key).asc_nulls_last()))
+    return total.withColumn("_place", place).where((F.col("_place") <= k) & F.col(key).isNotNull()).select(*counts.columns)

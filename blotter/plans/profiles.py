@@ -296,8 +296,7 @@ def top_category_trends(spark: SparkSession, data_dir: str, k: int = 30) -> Data
     own last month, labelled 'year/month'. The top k are chosen before trimming;
     a NULL category among them yields no series."""
     monthly = monthly_counts(incidents_near_places(spark, data_dir), "occurred_date", ["category"])
-    totals = monthly.groupBy("category").agg(F.sum("count").alias("count"))
-    series = keep_top_keys(monthly, top_k(totals, measure_order("count", ["category"]), k), "category")
+    series = keep_top_keys(monthly, "category", k)
     order = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
     trimmed = trim_last_period(series, ["category"], order)
     return trimmed.select(

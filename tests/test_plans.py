@@ -39,3 +39,8 @@ def test_flagship_reads_incidents_once_and_never_shuffles_them(spark, sf0001):
 def test_counts_read_incidents_once(spark, sf0001):
     plan = profiles.incident_counts(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 2  # incidents and places
+
+
+def test_trends_read_incidents_once(spark, sf0001):
+    plan = profiles.top_category_trends(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2  # incidents and places
