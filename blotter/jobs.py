@@ -19,7 +19,7 @@ import argparse
 import inspect
 import sys
 
-from blotter.plans import alerts, feed, ingest, ledger, messages, neighbourhood, profiles, quality, replay, risk, streams, updates
+from blotter.plans import alerts, feed, ingest, ledger, messages, neighbourhood, profiles, quality, replay, risk, streams, surges, updates
 from blotter.streaming.runner import Run
 
 JOBS = {
@@ -80,6 +80,7 @@ JOBS = {
     "hourly_near_count": streams.hourly_near_count,
     "hourly_near_count_by_place": streams.hourly_near_count_by_place,
     "near_place_alerts": alerts.near_place_alerts,
+    "area_surge_alerts": surges.area_surge_alerts,
     "hourly_ledger_with_corrections": ledger.hourly_ledger_with_corrections,
     "hourly_category_counts": streams.hourly_category_counts,
     "hourly_top_categories": streams.hourly_top_categories,
