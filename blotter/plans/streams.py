@@ -28,14 +28,13 @@ from blotter.streaming.runner import (
     Run,
     compact,
     last_complete,
-    latest,
     latest_groups,
     newest_batch,
     read_appended,
     read_batch,
     read_last_batch,
-    read_latest,
     read_latest_groups,
+    read_sink,
     remove_own,
     versioned_sink,
     write_batch,
@@ -46,7 +45,6 @@ from blotter.streaming.windows import (
     PANE_SCHEMA,
     multi_horizon,
     pane_counts,
-    panes_of,
     ranked,
     sliding,
 )
@@ -122,31 +120,36 @@ def _watched(spark: SparkSession, data_dir: str) -> tuple[float, float] | None:
     return row and (row["lat"], row["lon"])
 
 
-def run_panes(spark: SparkSession, data_dir: str, metrics: Sequence[str], run: Run = Run(), watermark: str | None = None,
+def run_panes(spark: SparkSession, data_dir: str, metrics: Sequence[str], run: Run = Run(),
               after: Callable[[str, DataFrame, int], None] | None = None) -> str:
-    """One streaming query: decode the fields that ``metrics`` need, expand each event
-    into its metric rows and keep hourly pane counts in update mode. Each batch's
-    changed panes go to ``panes`` below the folder that is returned; then ``after``
-    gets the folder, those panes and the batch's number."""
+    """Decode the fields that ``metrics`` need, and write what each batch adds to the hourly
+    panes to ``panes`` below the folder that is returned; then ``after`` gets the folder,
+    those panes and the batch's number. The counts add up when they are read, so the stream
+    keeps no state however long it runs, and events count however late they arrive."""
     out = run.folder(spark, "panes")
     columns = ["report_ts", *{METRIC_FIELDS[m] for m in metrics if m in METRIC_FIELDS}]
     events = good_events(decode_log(messages(spark, data_dir, run), columns))
-    agg = pane_counts(events, metrics, _watched(spark, data_dir) if "near" in metrics else None,
-                      read_places(spark, data_dir) if "near_place" in metrics else None, size=HOUR, watermark=watermark)
+    watched = _watched(spark, data_dir) if "near" in metrics else None
+    places = read_places(spark, data_dir) if "near_place" in metrics else None
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(panes_of(batch), f"{out}/panes", batch_id)
-        compact(spark, f"{out}/panes", PANE_SCHEMA, batch_id, lambda rows: latest(rows, PANE_KEYS))
+        write_batch(pane_counts(batch, metrics, watched, places, size=HOUR), f"{out}/panes", batch_id)
+        compact(spark, f"{out}/panes", PANE_SCHEMA, batch_id, added_up)
         if after:
             after(out, read_batch(spark, f"{out}/panes", PANE_SCHEMA, batch_id), batch_id)
 
-    run.start(agg.writeStream.outputMode("update").foreachBatch(each), out)
+    run.start(events.writeStream.foreachBatch(each), out)
     return out
 
 
+def added_up(panes: DataFrame) -> DataFrame:
+    """What the batches have added to each pane, as one row."""
+    return panes.groupBy(*PANE_KEYS).agg(F.sum("value").alias("value"), F.max("batch_id").alias("batch_id"))
+
+
 def panes_table(spark: SparkSession, out: str) -> DataFrame:
-    """The current pane counts: the latest value of every (pane, metric, key)."""
-    return read_latest(spark, f"{out}/panes", PANE_SCHEMA, PANE_KEYS)
+    """The current pane counts of every (pane, metric, key)."""
+    return added_up(read_sink(spark, f"{out}/panes", PANE_SCHEMA)).drop("batch_id")
 
 
 def feed_panes(spark: SparkSession, data_dir: str, metrics: Sequence[str], run: Run = Run()) -> DataFrame:
@@ -439,26 +442,29 @@ def archive_incident_stream(spark: SparkSession, data_dir: str, run: Run = Run()
 # --- approximate distinct ----------------------------------------------------------------------
 
 DISTINCT_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("messages", T.LongType()), T.StructField("incidents_approx", T.LongType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("messages", T.LongType()), T.StructField("incidents", T.BinaryType()),
 ])
 
 
-def hourly_distinct_incidents_approx(spark: SparkSession, data_dir: str, run: Run = Run(), rsd: float = 0.02) -> DataFrame:
-    """Per hour of report time: exact message count and a HyperLogLog estimate of
-    distinct incidents, so each window's state stays a fixed-size sketch."""
-    out = run.folder(spark, "distinct")
-    events = good_events(decode_log(messages(spark, data_dir, run), ["incident_id", "report_ts"]))
-    agg = events.groupBy(F.window("report_ts", HOUR).alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("incident_id", rsd).alias("incidents_approx"))
+def _merged_sketches(rows: DataFrame) -> DataFrame:
+    """What the batches have added to each hour, as one row."""
+    return rows.groupBy("window_start").agg(F.sum("messages").alias("messages"), F.hll_union_agg("incidents").alias("incidents"), F.max("batch_id").alias("batch_id"))
 
-    def flat(b: DataFrame) -> DataFrame:
-        return b.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "messages", "incidents_approx")
 
-    run.start(agg.writeStream.outputMode("update").foreachBatch(
-        versioned_sink(f"{out}/windows", DISTINCT_SCHEMA, flat, lambda rows: latest(rows, ["window_start"]))), out)
-    return read_latest(spark, f"{out}/windows", DISTINCT_SCHEMA, ["window_start"])
+def hourly_distinct_incidents_approx(spark: SparkSession, data_dir: str, run: Run = Run(), registers_log2: int = 12) -> DataFrame:
+    """Per hour of report time: exact message count and a HyperLogLog estimate of distinct incidents.
+
+    Each batch writes a sketch of fixed size for each of its hours. Sketches merge when they are read, so the stream keeps no state.
+    With 2^12 registers the standard error is 1.6%.
+    """
+    out = run.folder(spark, "distinct")
+    events = good_events(decode_log(messages(spark, data_dir, run), ["incident_id", "report_ts"]))
+    sketches = lambda batch: batch.groupBy(F.window("report_ts", HOUR)["start"].alias("window_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.hll_sketch_agg("incident_id", registers_log2).alias("incidents"))
+    run.start(events.writeStream.foreachBatch(versioned_sink(f"{out}/windows", DISTINCT_SCHEMA, sketches, _merged_sketches)), out)
+    return _merged_sketches(read_sink(spark, f"{out}/windows", DISTINCT_SCHEMA)).select(
+        "window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"), "messages",
+        F.hll_sketch_estimate("incidents").alias("incidents_approx"))
 
 
 # --- processing-time ticks ---------------------------------------------------------------------
@@ -472,9 +478,9 @@ def processing_time_tick_counts(spark: SparkSession, data_dir: str, run: Run = R
     metrics = ["total", "near", "category"]
     events = good_events(decode_log(messages(spark, data_dir, run), ["location", "category"])).withColumn(
         "processed_ts", F.current_timestamp())
-    agg = pane_counts(events, metrics, _watched(spark, data_dir), size=tick, ts="processed_ts")
-    run.start(agg.writeStream.outputMode("update").foreachBatch(
-        versioned_sink(f"{out}/panes", PANE_SCHEMA, panes_of, lambda rows: latest(rows, PANE_KEYS))), out)
+    watched = _watched(spark, data_dir)
+    run.start(events.writeStream.foreachBatch(versioned_sink(
+        f"{out}/panes", PANE_SCHEMA, lambda batch: pane_counts(batch, metrics, watched, size=tick, ts="processed_ts"), added_up)), out)
     panes = panes_table(spark, out).withColumnRenamed("pane_start", "tick_start")
     top = ranked(panes.where("metric = 'category'"), ["tick_start"], k).withColumn("rank", F.col("rank").cast("int"))
     return panes.where("metric != 'category'").withColumn("rank", F.lit(None).cast("int")).unionByName(top).select(

@@ -3,8 +3,8 @@
 The streaming side keeps one small table of **panes**: per one-hour tumbling
 window of report time and per (metric, key), the number of events. Each event
 is expanded into a few (metric, key, weight) rows -- its total, whether it is
-near the watched place, its category, its area -- and a single stateful
-aggregation sums them. One streaming query therefore feeds every statistic.
+near the watched place, its category, its area -- and one aggregation sums
+them. One streaming query therefore feeds every statistic.
 
 Every other statistic is derived from the panes, which are tiny (hours x
 keys), never from raw events:
@@ -75,24 +75,13 @@ def metric_rows(metrics: Sequence[str], watched: tuple[float, float] | None = No
 
 
 def pane_counts(events: DataFrame, metrics: Sequence[str], watched: tuple[float, float] | None = None,
-                places: DataFrame | None = None, radius: float = 0.02, size: str = "1 hour", ts: str = "report_ts",
-                watermark: str | None = None) -> DataFrame:
-    """Per (tumbling window, metric, key): the summed weight. Works on batch and
-    streaming events; on a stream it is one stateful aggregation. Without a
-    ``watermark`` every event counts however late it arrives (the state holds
-    one row per hour and key); with one, state is bounded and later events
-    are dropped. ``near_place`` needs ``places``."""
-    src = events.withWatermark(ts, watermark) if watermark else events
+                places: DataFrame | None = None, radius: float = 0.02, size: str = "1 hour", ts: str = "report_ts") -> DataFrame:
+    """The pane table of ``events``: per (tumbling window, metric, key), the summed weight.
+    ``near_place`` needs ``places``."""
     if "near_place" in metrics:
-        src = with_near_places(src.select("*", F.inline(F.array(split_point("location")))), places, radius, inclusive=False, keep_all=True)
-    rows = src.select(ts, F.explode(metric_rows(metrics, watched, radius)).alias("m"))
-    return rows.groupBy(F.window(ts, size).alias("w"), F.col("m.metric").alias("metric"),
-                        F.col("m.key").alias("key")).agg(F.sum("m.weight").alias("value"))
-
-
-def panes_of(agg: DataFrame) -> DataFrame:
-    """Flatten an aggregate of ``pane_counts`` into the pane table columns."""
-    return agg.select(F.col("w.start").alias("pane_start"), "metric", "key", F.col("value").cast("long"))
+        events = with_near_places(events.select("*", F.inline(F.array(split_point("location")))), places, radius, inclusive=False, keep_all=True)
+    rows = events.select(F.window(ts, size)["start"].alias("pane_start"), F.inline(metric_rows(metrics, watched, radius)))
+    return rows.groupBy(*PANE_KEYS).agg(F.sum("weight").alias("value"))
 
 
 def sliding(panes: DataFrame, size_hours: int, slide_hours: int = 1) -> DataFrame:
