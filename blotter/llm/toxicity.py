@@ -115,8 +115,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return rows.select(id_col, F.lit(toxic / total if total else 0.0).alias("score"))
     grown = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=7).fit(known.where("not calibrates"))
     raw = vector_to_array("probability")[1].alias("raw")
-    calibrated = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(
-        grown.transform(known.where("calibrates")).select("label", raw))
+    steps = grown.transform(known.where("calibrates")).select("label", raw).groupBy("raw").agg(
+        F.avg("label").alias("label"), F.count("label").cast("double").alias("weight"))  # many documents have the same raw score
+    calibrated = IsotonicRegression(featuresCol="raw", predictionCol="score", weightCol="weight").fit(steps)
     scored = calibrated.transform(grown.transform(vector.transform(rows)).select(id_col, raw))
     return scored.select(id_col, F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
