@@ -12,14 +12,14 @@
    that work, and leaves a path once no member can reach the similarity with the n-grams that remain.
 
 Groups of more than :data:`GROUP_SETS` sets are dealt into blocks, and every two blocks meet in a task of
-their own; so no task holds an unbounded group and no link is lost.
+their own, unless all of their sets are linked already; so no task holds an unbounded group and no link is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.common import stored, without_ids
@@ -172,6 +172,37 @@ def _tree_join(percent: int):
     return join
 
 
+def _linked_centres(links: DataFrame) -> DataFrame:
+    """``set`` and ``component`` of the sets that are linked to a centre (``b``), where linked centres count as one component."""
+    centres = links.select(F.col("b").alias("a")).distinct()
+    merged = stored(connected_components(links.join(centres, "a", "left_semi")).toDF("b", "component"))
+    named = links.join(merged, "b", "left").select(F.col("a").alias("set"), F.coalesce("component", "b").alias("component"))
+    return named.unionByName(merged.withColumnRenamed("b", "set")).distinct()
+
+
+def meetings(members: DataFrame, group_sets: int) -> DataFrame:
+    """``members`` (``set``, ``cluster``, ``component``), once for each task they take part in, with its ``blocks``.
+
+    A cluster is dealt into blocks of about ``group_sets``, and every two of them meet. Components of at least that size have
+    blocks of their own, which don't meet one another: their sets are linked already. So the copies of a set grow with the
+    number of sets outside its component, not with the cluster.
+    """
+    blocks = lambda n: F.ceil(n / group_sets).cast("int")
+    sizes = members.groupBy("cluster", "component").agg(F.count("set").alias("n"))
+    large = sizes.where(F.col("n") >= group_sets).select("cluster", "component", blocks(F.col("n")).alias("own"))
+    mixed = sizes.groupBy("cluster").agg(blocks(F.coalesce(F.sum(F.when(F.col("n") < group_sets, F.col("n"))), F.lit(0))).alias("mixed"))
+    order = Window.partitionBy("cluster").orderBy("component")
+    ranges = large.withColumns({"before": F.sum("own").over(order) - F.col("own"), "pure": F.sum("own").over(Window.partitionBy("cluster"))})
+    totals = mixed.join(ranges.groupBy("cluster").agg(F.first("pure").alias("pure")), "cluster", "left").select("cluster", "mixed", F.coalesce("pure", F.lit(0)).alias("pure"))
+    dealt = members.join(totals, "cluster").join(ranges.drop("pure"), ["cluster", "component"], "left")
+    first = F.when(F.col("own").isNotNull(), F.col("mixed") + F.col("before")).otherwise(0)
+    block = (first + F.pmod(F.xxhash64("set", F.lit(1)), F.coalesce("own", "mixed"))).cast("int")
+    others = F.filter(F.sequence(F.lit(0), (F.col("mixed") + F.col("pure") - 1).cast("int")),
+                      lambda k: F.col("own").isNull() | (k < F.col("first")) | (k >= F.col("first") + F.col("own")))
+    met = F.transform(others, lambda k: F.struct(F.least("block", k).alias("i"), F.greatest("block", k).alias("j")))
+    return dealt.withColumns({"first": first, "block": block}).select("set", "cluster", "component", F.explode(met).alias("blocks"))
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                      percent: int = 80, group_sets: int = GROUP_SETS) -> DataFrame:
     """For every row: ``id_col``, ``n_shingles`` (different n-grams of ``width`` words) and ``component_id``.
@@ -194,14 +225,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sides = pairs.join(plain.toDF("a", "n_a", "grams_a"), "a").join(plain.toDF("b", "n_b", "grams_b"), "b")
     links = stored(sides.where(similar(F.size(F.array_intersect("grams_a", "grams_b")), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
 
-    known = heads.select("set", "gram").join(links.toDF("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    known = heads.select("set", "gram").join(_linked_centres(links), "set", "left").withColumn("component", F.coalesce("component", "set"))
     open_groups = known.groupBy("gram").agg(F.min("set").alias("first"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    clusters = stored(connected_components(known.join(open_groups, "gram").select(F.col("set").alias("a"), F.col("first").alias("b"))).toDF("set", "cluster"))
-    blocks = F.ceil(F.col("members") / group_sets).cast("int")
-    own = F.pmod(F.xxhash64("set", F.lit(1)), blocks).cast("int")
-    met = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    tasks = clusters.join(clusters.groupBy("cluster").agg(F.count("set").alias("members")), "cluster").select("cluster", "set", F.explode(met).alias("blocks"))
-    rest = tasks.join(known.select("set", "component").distinct(), "set").join(plain, "set").groupBy("cluster", "blocks").applyInArrow(_tree_join(percent), "a long, b long")
+    clusters = connected_components(known.join(open_groups, "gram").select(F.col("set").alias("a"), F.col("first").alias("b"))).toDF("set", "cluster")
+    members = stored(clusters.join(known.select("set", "component").distinct(), "set"))
+    rest = meetings(members, group_sets).join(plain, "set").groupBy("cluster", "blocks").applyInArrow(_tree_join(percent), "a long, b long")
 
     parts = connected_components(links.unionByName(rest)).withColumnRenamed("node", "set")
     named = sets.select("set", "n", "least_id").join(parts, "set")
