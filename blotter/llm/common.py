@@ -36,7 +36,17 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` without the rows whose id is among ``ids`` (one column); a null there drops rows without an id."""
-    found = broadcast_if_small(stored(ids.toDF("dropped_id").distinct())).alias("f")
-    return docs.alias("d").join(found, F.col(f"d.`{id_col}`").eqNullSafe(F.col("f.dropped_id")), "left_anti")
+def row_name(id_col: str, text_col: str) -> Column:
+    """The id of a document as a string. Documents without an id go by a digest of their text."""
+    return F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("text "), F.sha2(text_of(text_col), 256)))
+
+
+def named_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``name`` (see :func:`row_name`) and ``text`` of every row."""
+    return docs.select(row_name(id_col, text_col).alias("name"), text_of(text_col).alias("text"))
+
+
+def without_names(docs: DataFrame, names: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without the rows whose :func:`row_name` is among ``names`` (one column)."""
+    found = broadcast_if_small(stored(names.toDF("dropped").distinct())).alias("f")
+    return docs.alias("d").join(found, row_name(f"d.`{id_col}`", f"d.`{text_col}`") == F.col("f.dropped"), "left_anti")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import broadcast_if_small, stored, text_of, without_ids
+from blotter.llm.common import broadcast_if_small, named_texts, stored, text_of, without_names
 
 WINDOW_WORDS, ANCHOR_WORDS = 8, 5
 #: Share of an item's windows that a document must hold, or words that it must quote without a change.
@@ -107,5 +107,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a passage of a benchmark item; the columns stay as they are."""
-    return without_ids(docs, benchmark_matches(docs, items, id_col, text_col).select(id_col), id_col)
+    """``docs`` without those that hold a passage of a benchmark item; the columns stay as they are.
+
+    Rows that share an id go together. Rows without an id are judged by their own text.
+    """
+    matches = benchmark_matches(named_texts(docs, id_col, text_col), items, "name", "text")
+    return without_names(docs, matches.select("name"), id_col, text_col)

@@ -18,6 +18,8 @@ from blotter.llm.common import text_of
 
 #: Bytes of text in a chunk. More fit larger executors and make fewer, larger rows.
 CHUNK_BYTES = 8 << 20
+#: Most partitions of the shuffle that deals out the chunks. Beyond it a task works on several chunks, one after another.
+MOST_PARTITIONS = 20_000
 #: The low bits of a key are free for flags. TWICE: several documents or places have the key.
 FLAGS, TWICE = np.uint64(0xFFFF), np.uint64(2)
 #: Stands for a null id.
@@ -46,7 +48,7 @@ class Chunks:
         self.n = 1 + total // chunk_bytes
         own = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id")
         rows = docs.select(F.pmod(F.xxhash64(F.col(id_col), text), F.lit(self.n)).cast("int").alias("chunk"), own, text.alias("text"))
-        self.rows = rows.repartition(self.n, "chunk")
+        self.rows = rows.repartition(min(self.n, MOST_PARTITIONS), "chunk")
 
     def map(self, work: Callable[[int, pa.Table], Iterator[dict]]) -> DataFrame:
         """Rows :data:`PACKED` that ``work`` sends for each chunk."""

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.common import stored, without_ids
+from blotter.llm.common import stored, without_names
 from blotter.llm.components import connected_components
 from blotter.llm.exchange import FLAGS, Chunks, contains, pack, real_id, send, unpack
 from blotter.llm.hashing import BASES, run_hashes, slices, words_of
@@ -209,7 +209,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Two documents are linked if their sets have at least ``percent`` per cent of their union in common. The component is the
     smallest id that links reach. Null and empty texts have no n-grams and no links. Rows that repeat an id
-    take part one by one. A null id counts as the largest, and comes back as null.
+    take part one by one. Ids are whole numbers; a null id counts as the largest, and comes back as null.
     """
     docs_sets = stored(_shared_sets(docs, id_col, text_col, width, percent))
     need = F.ceil(F.col("n") * percent / 100).cast("int")
@@ -244,4 +244,4 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id. Rows without an id all stay."""
     groups = near_copy_groups(docs, id_col, text_col, width, percent)
-    return without_ids(docs, groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col)
+    return without_names(docs, groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).cast("string")), id_col, text_col)

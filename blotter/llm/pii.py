@@ -3,6 +3,7 @@
 Emails, IP addresses, card and phone numbers that pass their own checks are always spans. Looser patterns
 propose further candidates: credentials, account and identity numbers, local phone numbers, titled names.
 Four labelers (shape, gazetteer, context, counter-context) vote on every candidate or abstain.
+The gazetteer of names is a table of any size, which candidates are joined with.
 Expectation-maximisation over the counts of vote patterns estimates how reliable each labeler is; a logistic
 regression, trained on the resulting probabilities, decides which candidates become spans.
 
@@ -18,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import stored, text_of
+from blotter.llm.common import broadcast_if_small, stored, text_of
 
 #: Patterns of the base kinds, in the order of the output. A match begins where a run of its first class
 #: begins or the last match ended: the leftmost match always does, and long runs are read once only.
@@ -34,13 +35,13 @@ MORE = {
     "credential": r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|secret|token|api_?key)\x20?[=:]\x20?[\"']?[^\s\"']{8,}+)",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "local_phone": r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])",
-    "person": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)\.?\x20\p{Lu}\p{L}{1,30}(?:\x20\p{Lu}\p{L}{1,30})?",
+    "person": r"(?:\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)\.?\x20|(?<=\b[Nn]ame(?:\x20is|:)\x20))\p{Lu}\p{L}{1,30}(?:\x20\p{Lu}\p{L}{1,30})?",
 }
 #: What a text must hold for a pattern to be tried.
-NEEDS = {"email": "@", "phone": r"\+", "person": r"\b(?:M[rs]|Dr|Prof|Herr|Frau|Mon|Mad|Señ)"}
-#: Given names that speak for a person.
+NEEDS = {"email": "@", "phone": r"\+", "person": r"\b(?:M[rs]|Dr|Prof|Herr|Frau|Mon|Mad|Señ|[Nn]ame)"}
+#: Common given names, the gazetteer where no table of names is passed.
 NAMES = """anna|carlos|claire|david|elena|emma|hans|jean|john|jose|josé|juan|julia|karl|laura|louis|luis|maria|marie|mark|martin
-mary|michael|paul|peter|pierre|robert|sarah|thomas|william""".replace("\n", "|")
+mary|michael|paul|peter|pierre|robert|sarah|thomas|william"""
 #: Words before a span that speak for personal data, and words that speak against it.
 CUES = r"(?i)\b(?:tel|phone|call|mobile|fax|contact|mail|account|iban|ssn|social security|born|name|login|user|password|key|token|telefon|konto|teléfono|compte)\W*\w*\W*$"
 COUNTER_CUES = r"(?i)\b(?:version|isbn|issn|order|invoice|figure|table|section|example|page|chapter|part no|serial)\W*$"
@@ -96,11 +97,14 @@ def _placed(steps: Column) -> Column:
 
 
 def votes(kind: str, span: Column) -> list[Column]:
-    """The labelers' votes on a candidate: 1 for personal data, -1 against it, 0 to abstain."""
+    """The labelers' votes on a candidate: 1 for personal data, -1 against it, 0 to abstain.
+
+    On persons the gazetteer votes later, see :func:`_with_known_names`.
+    """
     value = span["match"]
     kinds_of_signs = sum(value.rlike(p).cast("int") for p in ("[a-z]", "[A-Z]", "[0-9]"))
     shape = F.when(kinds_of_signs >= (1 if kind in ("identity", "local_phone") else 2), 1).otherwise(-1)
-    known = {"person": rf"(?i)\b(?:{NAMES})\b", "credential": r"^AKIA|[0-9a-f]{12,}", "account": r"^(?:AT|BE|CH|DE|ES|FR|GB|IT|NL|PL|PT|SE)"}.get(kind)
+    known = {"credential": r"^AKIA|[0-9a-f]{12,}", "account": r"^(?:AT|BE|CH|DE|ES|FR|GB|IT|NL|PL|PT|SE)"}.get(kind)
     gazetteer = F.when(value.rlike(known), 1).otherwise(0) if known else F.lit(0)
     context = F.when(span["before"].rlike(CUES) | value.rlike("(?i)^(?:password|passwd|secret|token|api_?key|mr|mrs|ms|dr|herr|frau|mad|mon)"), 1).otherwise(0)
     return [shape, gazetteer, context, F.when(span["before"].rlike(COUNTER_CUES), -1).otherwise(0)]
@@ -138,22 +142,36 @@ def _candidates(kind: str) -> Column:
     """The matches of a looser pattern, with the labelers' votes and a length class."""
     spans = F.transform(kind, lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.array(*votes(kind, s)).alias("votes"),
-        F.least(F.floor((s["end"] - s["start"]) / 8), F.lit(6)).cast("int").alias("wide")))
-    return F.coalesce(spans, F.array().cast("array<struct<kind:string,start:int,end:int,votes:array<int>,wide:int>>"))
+        F.least(F.floor((s["end"] - s["start"]) / 8), F.lit(6)).cast("int").alias("wide"),
+        (F.split(F.lower(s["match"]), r"[^\p{L}]+") if kind == "person" else F.lit(None).cast("array<string>")).alias("names")))
+    return F.coalesce(spans, F.array().cast("array<struct<kind:string,start:int,end:int,votes:array<int>,wide:int,names:array<string>>>"))
+
+
+def _with_known_names(found: DataFrame, names: DataFrame) -> DataFrame:
+    """``found`` with the gazetteer's votes on persons: 1 where a word of the candidate is among ``names``."""
+    words = found.select("row", F.explode("more").alias("m")).select("row", "m.start", F.explode("m.names").alias("name"))
+    known = words.join(broadcast_if_small(names), "name", "left_semi").groupBy("row").agg(F.collect_set("start").alias("known"))
+    listed = lambda m: F.coalesce(F.array_contains("known", m["start"]), F.lit(False)) & (m["kind"] == "person")
+    voted = F.transform("more", lambda m: m.withField("votes", F.transform(
+        m["votes"], lambda v, i: F.when((i == VOTERS.index("gazetteer")) & listed(m), 1).otherwise(v))))
+    return found.join(known, "row", "left").select("id", "base", voted.alias("more"))
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", names: DataFrame | None = None) -> DataFrame:
     """``id_col``, ``base`` and ``added`` of every row: arrays of spans (``kind``, ``start``, ``end``, in code points).
 
     Base spans are sorted by kind, then start. Added ones never overlap them. A null or empty text has
-    none of either. Rows that repeat an id are treated one by one.
+    none of either. Rows that repeat an id are treated one by one. The first column of ``names`` lists names of people, in any
+    case; without it a few common given names count.
     """
+    listed = names.select(F.lower(names[names.columns[0]]).alias("name")) if names is not None else docs.sparkSession.range(1).select(
+        F.explode(F.split(F.lit(NAMES), r"[|\s]+")).alias("name"))
     rows = matches(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")), BASE | MORE)
     base = F.concat(*map(_base_spans, BASE))
     more = F.concat(*map(_candidates, MORE))
-    found = stored(rows.select("id", base.alias("base"), more.alias("more")))
+    found = stored(rows.select("id", base.alias("base"), more.alias("more"), F.monotonically_increasing_id().alias("row")))
     clear = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    found = found.select("id", "base", clear.alias("more"))
+    found = _with_known_names(found.select("row", "id", "base", clear.alias("more")), listed.where("name != ''").distinct())
 
     counted = found.select(F.explode("more").alias("m")).groupBy("m.kind", "m.votes", "m.wide").count().collect()
     return found.select(F.col("id").alias(id_col), "base", F.transform(F.filter("more", _classifier(docs, counted)), lambda m: F.struct(

@@ -208,7 +208,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A byte of the UTF-8 text goes if a string of ``window`` bytes covers it that also starts somewhere in a document with
     a smaller id. Strings may overlap and are judged on the input; none reaches into another document. Null and empty texts
-    have no bytes. Rows with the same id never remove bytes from each other; a null id counts as the largest.
+    have no bytes. Ids are whole numbers. Rows with the same id never remove bytes from each other; a null id counts as the largest.
     ``most_places`` bounds the strings that meet around one anchor; it does not change the result.
     """
     chunks = Chunks(docs, id_col, text_col)

@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import stored, text_of, without_ids
+from blotter.llm.common import named_texts, stored, text_of, without_names
 
 #: Common insults, in lower case.
 INSULTS = frozenset("""
@@ -123,5 +123,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more; the columns stay as they are. Rows that share an id go together."""
-    return without_ids(docs, score_toxicity(docs, labels, id_col, text_col).where(F.col("score") >= threshold).select(id_col), id_col)
+    """``docs`` without those that score ``threshold`` or more; the columns stay as they are.
+
+    Rows that share an id go together. Rows without an id are judged by their own text.
+    """
+    known = labels.select(F.col(id_col).cast("string").alias("name"), "toxic")
+    scores = score_toxicity(named_texts(docs, id_col, text_col), known, "name", "text")
+    return without_names(docs, scores.where(F.col("score") >= threshold).select("name"), id_col, text_col)

@@ -178,6 +178,26 @@ def test_empty_table(spark):
         assert job(none).count() == 0
 
 
+def test_empty_tables_of_jobs_with_two_inputs(spark, tmp_path):
+    from blotter.llm import reports
+    none = lambda schema: spark.createDataFrame([], schema)
+    none("doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    none("doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    none("item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    none("page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    for job in (reports.toxicity_scores, reports.benchmark_passages, reports.page_texts, reports.token_totals, reports.token_digests):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_without_an_id_are_judged_by_their_own_text(spark):
+    item = "a train leaves the old station at 40 km and after 3 hours it has passed 40 towns on its way"
+    docs = spark.createDataFrame([(None, item), (None, "a clean text"), (None, None), (1, "another clean text"), (2, item)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.text) for r in kept.collect()) == ["None", "a clean text", "another clean text"]
+
+
 def test_a_large_group_of_near_copies_is_compared_with_its_centre(spark):
     # Made-up texts: near copies of one text with one word changed each, and unrelated ones.
     words = [f"w{i}" for i in range(60)]
