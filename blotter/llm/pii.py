@@ -103,7 +103,7 @@ def votes(kind: str, span: Column) -> list[Column]:
     """
     value = span["match"]
     kinds_of_signs = sum(value.rlike(p).cast("int") for p in ("[a-z]", "[A-Z]", "[0-9]"))
-    shape = F.when(kinds_of_signs >= (1 if kind in ("identity", "local_phone") else 2), 1).otherwise(-1)
+    shape = F.lit(0) if kind in ("identity", "local_phone") else F.when(kinds_of_signs >= 2, 1).otherwise(-1)  # their patterns fix the signs
     known = {"credential": r"^AKIA|[0-9a-f]{12,}", "account": r"^(?:AT|BE|CH|DE|ES|FR|GB|IT|NL|PL|PT|SE)"}.get(kind)
     gazetteer = F.when(value.rlike(known), 1).otherwise(0) if known else F.lit(0)
     context = F.when(span["before"].rlike(CUES) | value.rlike("(?i)^(?:password|passwd|secret|token|api_?key|mr|mrs|ms|dr|herr|frau|mad|mon)"), 1).otherwise(0)
@@ -114,16 +114,15 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tup
     """The probability that a candidate with each vote pattern is personal data.
 
     ``patterns`` maps votes to counts. Each labeler has one accuracy, kept between 0.55 and 0.99, so that
-    the classes cannot swap; abstaining says nothing.
+    the classes cannot swap; abstaining says nothing. Both classes are taken as equally likely beforehand: a share
+    estimated from votes that mostly say yes would outvote the few labelers that say no.
     """
-    accuracy, prior = [0.8] * len(VOTERS), 0.5
+    accuracy = [0.8] * len(VOTERS)
     chance: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
         for p in patterns:
-            odds = math.log(prior / (1 - prior)) + sum(v * math.log(a / (1 - a)) for v, a in zip(p, accuracy))
+            odds = sum(v * math.log(a / (1 - a)) for v, a in zip(p, accuracy))
             chance[p] = 1 / (1 + math.exp(-odds))
-        total = sum(patterns.values())
-        prior = min(0.95, max(0.05, sum(chance[p] * n for p, n in patterns.items()) / total))
         for k in range(len(accuracy)):
             voted = sum(n for p, n in patterns.items() if p[k])
             right = sum(n * (chance[p] if p[k] > 0 else 1 - chance[p]) for p, n in patterns.items() if p[k])

@@ -43,7 +43,7 @@ def test_planted_spans_are_found_and_decoys_are_not(spark, docs):
         else:
             alarms += found[r.doc_id]
     assert {kind: sum(hits) / len(hits) for kind, hits in recall.items()} == dict.fromkeys(PLANTED, 1.0)
-    assert not alarms
+    assert not alarms, (len(alarms), {a[0] for a in alarms})
 
 
 def test_names_of_the_table_vote(spark):
