@@ -65,7 +65,8 @@ def combine(rows: pa.Table) -> pa.Table:
     order = pc.sort_indices(pa.table({"g": groups, "i": rows["id"]}),
                             sort_keys=[("g", "ascending"), ("i", "descending")], null_placement="at_end").to_numpy()
     best = rows.take(pa.array(order[np.r_[True, np.diff(groups[order]) > 0]]))
-    return best.set_column(best.schema.get_field_index("group_size"), "group_size", pa.array(sizes))
+    at = best.schema.get_field_index("group_size")
+    return best.set_column(at, best.schema.field(at), pa.array(sizes))  # spill files take rows of one schema only
 
 
 def grace(batches: Iterable[pa.RecordBatch], bucket_bytes: int, level: int = 0) -> Iterator[pa.Table]:

@@ -56,6 +56,18 @@ def test_spill_files_hold_every_text():
     assert all(r["id"] >= 2300 for r in found)
 
 
+def test_spill_files_take_columns_without_nulls():
+    import hashlib
+
+    import pyarrow as pa
+    schema = pa.schema([("id", pa.int64()), ("text", pa.string()), ("digest", pa.binary()), pa.field("group_size", pa.int64(), nullable=False)])
+    texts = [f"text {i // 2}" for i in range(600)] + [f"text {i}" for i in range(1000, 1600)]  # copies in the first batches only
+    rows = [{"id": i, "text": t, "digest": hashlib.sha256(t.encode()).hexdigest().encode(), "group_size": 1} for i, t in enumerate(texts)]
+    batches = [pa.RecordBatch.from_pylist(rows[a:a + 100], schema=schema) for a in range(0, 1200, 100)]
+    found = {r["text"]: (r["id"], r["group_size"]) for t in exact_dedup.grace(batches, 4000) for r in t.to_pylist()}
+    assert found == {t: (i, texts.count(t)) for i, t in enumerate(texts)}
+
+
 def test_repeated_passages(docs):
     out = substring_dedup.drop_repeated_passages(docs).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, plain.sha(r.kept_text)) for r in out} == plain.repeated_words(_docs())
