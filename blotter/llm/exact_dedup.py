@@ -26,6 +26,8 @@ from blotter.llm.common import stored, text_of
 BUCKET_BYTES = 16 << 20
 #: Spill files of one level.
 FANOUT = 16
+#: Bytes of a batch that a task returns; the JVM holds each batch outside its heap.
+BATCH_BYTES = 4 << 20
 
 
 class ContentTable:
@@ -108,9 +110,14 @@ def grace(batches: Iterable[pa.RecordBatch], bucket_bytes: int, level: int = 0)
                 yield from grace(reader, bucket_bytes, level + 1)
 
 
+def in_batches(rows: pa.Table, most_bytes: int = BATCH_BYTES) -> list[pa.RecordBatch]:
+    """``rows`` in batches of about ``most_bytes``."""
+    return rows.to_batches(max_chunksize=max(1, rows.num_rows * most_bytes // max(1, rows.nbytes)))
+
+
 def _combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from combine(pa.Table.from_batches([batch])).to_batches()
+        yield from in_batches(combine(pa.Table.from_batches([batch])))
 
 
 def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -132,7 +139,7 @@ def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in grace(batches, bucket_bytes):
-            yield from table.to_batches(max_chunksize=2000)
+            yield from in_batches(table)
 
     once = rows.mapInArrow(_combine_batches, rows.schema)
     found = once.repartition(F.col("digest")).mapInArrow(resolve, rows.schema)

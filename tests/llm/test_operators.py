@@ -68,6 +68,29 @@ def test_spill_files_take_columns_without_nulls():
     assert found == {t: (i, texts.count(t)) for i, t in enumerate(texts)}
 
 
+def test_copies_return_in_small_batches():
+    import pyarrow as pa
+    rows = pa.table({"text": [f"{i} " + "x" * 1000 for i in range(3000)]})
+    found = exact_dedup.in_batches(rows, 100_000)
+    assert pa.Table.from_batches(found) == rows and max(b.nbytes for b in found) < 110_000
+    assert exact_dedup.in_batches(rows.slice(0, 0)) == [] and len(exact_dedup.in_batches(rows, 10)) == 3000
+
+
+def test_exact_copies_in_partitions_that_spill(spark):
+    texts = [f"text {i // 2 % 900}" for i in range(2000)] + [f"text {i}" for i in range(2000, 4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        found = exact_dedup.distinct_texts(docs, bucket_bytes=20_000).select("id", "row.text", "group_size").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    last, size = {t: i for i, t in enumerate(texts)}, {}
+    for t in texts:
+        size[t] = size.get(t, 0) + 1
+    assert {r.text: (r.id, r.group_size) for r in found} == {t: (last[t], size[t]) for t in last} and len(found) == len(last)
+
+
 def test_repeated_passages(docs):
     out = substring_dedup.drop_repeated_passages(docs).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, plain.sha(r.kept_text)) for r in out} == plain.repeated_words(_docs())
