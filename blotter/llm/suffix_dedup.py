@@ -6,27 +6,30 @@
    places of a repeated window meet there. Equal strings become one, and one without another string beside it is done.
    An anchor with very many places can have as many different strings around it. Its windows go out one by one, each to
    the bucket of its own hash, so that no bucket grows with the documents that share a passage.
-3. In a bucket the strings of each chunk form a shard. Its rotations are sorted once, which gives the shard's
-   transform. The shards are then merged without sorting their suffixes together: an interleaving of all shards
-   is refined, from the order by the first k bytes to that by the first k + s, by dealing it out by the symbols
-   of the merged transform. Rows that are never parted have a common prefix of 50 bytes: a repeated interval.
+3. A bucket works on some anchors at a time, so that their strings fit the processor's cache. Strings of which no window
+   has the hash of another one are done. The others form shards, in the order of their chunks. The rotations of a shard are
+   sorted once, which gives the shard's transform. The shards are then merged without sorting their suffixes together: an
+   interleaving of all shards is refined, from the order by the first k bytes to that by the first k + s, by dealing it out
+   by the symbols of the merged transform. Rows that are never parted have a common prefix of 50 bytes: a repeated interval.
 4. Each interval gives the earliest document that has the string, which goes back to the later ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from blotter.llm.exchange import FLAGS, Chunks, bucket_edges, contains, joined, pack, real_id, send, unpack
-from blotter.llm.hashing import Texts, as_array, as_texts, byte_values, rolling_hashes, run_hashes, slices
+from blotter.llm.hashing import Texts, as_array, as_texts, byte_values, mix, rolling_hashes, run_hashes, slices
 
 WINDOW_BYTES, ANCHOR_BYTES = 50, 24
 #: Buckets of strings for each bucket of anchors: a string takes some hundred bytes of memory for each of its own.
-FINER = 8
-#: Shards that are merged in one bucket; the strings of further chunks join them.
-MOST_SHARDS = 256
+FINER = 2
+#: Bytes of strings that are merged at once, and of a shard among them. More if a single anchor has more.
+PART_BYTES, SHARD_BYTES = 1 << 18, 1 << 15
 #: Places of an anchor from which its windows are dealt out one by one.
 MOST_PLACES = 16_000
 _MARK = np.uint64(1)
@@ -91,10 +94,11 @@ def strings_to_send(texts: Texts, shared: np.ndarray, busy: np.ndarray, window:
     hashes, per_window = anchor_hashes(texts), window - ANCHOR_BYTES + 1
     if len(hashes) < per_window:
         return (np.zeros(0, np.int64),) * 3 + (hashes[:0],)
-    least = sliding(hashes | contains(shared, hashes), per_window, np.minimum)
-    at = np.flatnonzero(least & _MARK) if len(busy) else np.zeros(0, np.int64)
-    at = at[contains(busy, least[at] & ~FLAGS)]
-    least[at] &= ~FLAGS
+    least = sliding(hashes, per_window, np.minimum)
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])  # neighbouring windows mostly have one anchor
+    size, crowded = np.diff(np.r_[first, len(least)]), contains(busy, least[first])
+    at = np.flatnonzero(np.repeat(crowded, size))
+    least |= np.repeat(contains(shared, least[first]) & ~crowded, size)
     found = strings(texts, least, window, marked=True)
     if not len(at):
         return found
@@ -202,6 +206,26 @@ def earliest_owners(data: np.ndarray, sizes: np.ndarray, shard: np.ndarray, owne
     return out[ranges(edges[:-1], sizes - width + 1)]
 
 
+def by_anchor(anchor: np.ndarray, sizes: np.ndarray, most_bytes: int = PART_BYTES) -> Iterator[np.ndarray]:
+    """Numbers of the strings whose ``anchor`` other strings have too, in parts of about ``most_bytes`` that split no anchor."""
+    _, place, beside = np.unique(anchor, return_inverse=True, return_counts=True)
+    some = np.flatnonzero(beside[place] > 1)
+    if len(some):
+        total = np.cumsum(np.bincount(place[some], weights=sizes[some]))
+        part = (total // most_bytes)[place[some]]
+        order = np.argsort(part, kind="stable")
+        yield from np.split(some[order], np.flatnonzero(np.diff(part[order])) + 1)
+
+
+def with_repeats(data: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Whether each string may share a window of ``width`` bytes with another one, or have one twice: it does if hashes tell windows apart."""
+    begins, count = np.r_[0, np.cumsum(sizes)[:-1]], sizes - width + 1
+    hashes = rolling_hashes(byte_values(Texts(data, np.array([0, len(data)]))), width)[ranges(begins, count)]
+    ordered = np.sort(hashes)
+    found = contains(ordered[1:][ordered[1:] == ordered[:-1]], hashes)
+    return np.logical_or.reduceat(found, np.r_[0, np.cumsum(count)[:-1]])
+
+
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_BYTES,
                           most_places: int = MOST_PLACES) -> DataFrame:
     """For every row: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that stay.
@@ -247,6 +271,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
             return
         *numbers, pieces = zip(*parts)
         keys, digests, low, high = map(np.concatenate, numbers)
+        keys = mix(keys)  # anchors are small hashes; mixed, they fill all buckets alike
         order = np.lexsort((digests, keys))
         keys, digests, low, high = keys[order], digests[order], low[order], high[order]
         one = np.flatnonzero(np.r_[True, (digests[1:] != digests[:-1]) | (keys[1:] != keys[:-1])])
@@ -267,17 +292,20 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         owner = np.full(len(one), np.iinfo(np.int64).max)
         np.minimum.at(owner, same, low)
 
-        _, place, beside = np.unique(anchor[one], return_inverse=True, return_counts=True)
-        busy = np.flatnonzero(beside[place] > 1)
-        count = sizes[one] - window + 1
-        spans = [(np.arange(len(one)), np.zeros(len(one), np.int64), count, owner)]
-        if len(busy):
-            some = one[busy]
-            first = earliest_owners(data[ranges(begins[some], sizes[some])], sizes[some], sender[some] * min(MOST_SHARDS, len(rows)) // len(rows), owner[busy], window)
-            which, at = np.repeat(busy, count[busy]), ranges(np.zeros(len(busy), np.int64), count[busy])
+        count, alone, spans = sizes[one] - window + 1, np.ones(len(one), bool), []
+        for some in by_anchor(anchor[one], sizes[one]):
+            some = some[with_repeats(data[ranges(begins[one[some]], sizes[one[some]])], sizes[one[some]], window)]
+            if not len(some):
+                continue
+            pieces, size = data[ranges(begins[one[some]], sizes[one[some]])], sizes[one[some]]
+            shard = sender[one[some]] * min(len(rows), 1 + len(pieces) // SHARD_BYTES) // len(rows)
+            first = earliest_owners(pieces, size, shard, owner[some], window)
+            which, at = np.repeat(some, count[some]), ranges(np.zeros(len(some), np.int64), count[some])
             new = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (first[1:] != first[:-1])])
-            alone = beside[place] == 1
-            spans = [tuple(x[alone] for x in spans[0]), (which[new], at[new], at[np.r_[new[1:], len(at)] - 1] + 1, first[new])]
+            spans.append((which[new], at[new], at[np.r_[new[1:], len(at)] - 1] + 1, first[new]))
+            alone[some] = False
+        alone = np.flatnonzero(alone)
+        spans.append((alone, np.zeros(len(alone), np.int64), count[alone], owner[alone]))
         which, start, stop, first = map(np.concatenate, zip(*spans))
         order = np.argsort(which, kind="stable")
         start, stop, first = start[order], stop[order], first[order]

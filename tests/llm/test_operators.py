@@ -106,6 +106,23 @@ def test_repeated_strings_around_busy_anchors(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, plain.sha(bytes(r.kept))) for r in out} == plain.repeated_bytes(_docs())
 
 
+def test_strings_are_merged_in_parts_that_split_no_anchor():
+    draw = np.random.default_rng(6)
+    anchor, sizes = draw.integers(0, 400, 3000), draw.integers(50, 100, 3000)
+    found = list(suffix_dedup.by_anchor(anchor, sizes, 5000))
+    assert len(found) > 20 and max(sizes[x].sum() for x in found) < 7000
+    shared = np.flatnonzero(np.bincount(anchor)[anchor] > 1)
+    assert sorted(np.concatenate(found)) == shared.tolist() and all((np.diff(x) > 0).all() for x in found)
+    assert sum(len(np.unique(anchor[x])) for x in found) == len(np.unique(anchor[shared]))
+
+
+def test_only_strings_with_a_repeated_window_are_merged():
+    own = lambda seed: bytes(random.Random(seed).choices(b"abcdefgh ", k=60))
+    strings = [own(1), own(2)[:20] + own(1)[:50], own(3), own(4), own(5)[:30] + own(4)[5:54] + own(6)[:9], b"x" * 51]
+    found = suffix_dedup.with_repeats(np.frombuffer(b"".join(strings), np.uint8), np.array([len(s) for s in strings]), 50)
+    assert found.tolist() == [True, True, False, False, False, True]
+
+
 def test_no_key_gathers_the_surroundings_of_a_shared_passage():
     import pyarrow as pa
     draw = random.Random(4)
