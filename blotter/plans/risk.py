near_repeat_risk: copy events to fewer cells and read incidents once

Symptom: near_repeat_risk wrote 611 MB of shuffle for 0.05 GB of input and scanned the incident table twice.
Evidence: Every event went to all 27 cells around its own, which made 20 of the 32 million shuffled rows. The total of each keyword needed fewer columns than the pairs, so Spark read and deduplicated the incidents again for it.
Fix: Cells are 1.5 times as wide as the reach, an event goes only to cells within its reach that don't come after its own, and the total is added up from the days.
Effect: at 1 GB of input CPU 1584 -> 1014 s, shuffle 7.99 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.23 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 311 -> 285 MB; at 6 GB of input CPU 9910 -> 5834 s, shuffle 45.14 -> 15.06 GB, spill 15.36 -> 0.00 GB, read 2.78 -> 1.39 GB, longest task 103 -> 47 s, peak JVM execution memory of a task 848 -> 604 MB; with hot keys, at 1 GB of input CPU 1335 -> 951 s, shuffle 6.69 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.23 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 311 -> 277 MB.

@@ -65,30 +65,37 @@ FROM c, n"""
 #: Distances in degrees up to which events are close by: about one and two blocks. Band 0 is the same point.
 BANDS = (0.00125, 0.00225)
 WEEKS = 4
+#: Width of a cell, in reaches. Wider cells need fewer copies of each event, but compare more events that are too far apart.
+CELL_WIDTH = 1.5
 
 
 def _count_pairs(events: DataFrame, close: bool, soon: bool) -> DataFrame:
     """Pairs of events of one keyword by ``band``, if only ``close`` ones count, and by ``week``, if only those ``soon`` after each other do.
 
-    Events at one point, or on one day, are first added up; pairs are then products of such sums. Sums meet in cells as
-    wide as the largest distance, and in periods as long as the longest time, so only neighbours are compared.
+    Events at one point, or on one day, are first added up; pairs are then products of such sums. Each sum has a cell of
+    places and times as its home, and goes to those cells within its reach that don't come after its home.
     """
-    keys = ["keyword", *(["lat", "lon"] if close else []), *(["date"] if soon else [])]
-    sums = events.groupBy(*keys).agg(F.count("*").cast("double").alias("n"))
-    side, days = BANDS[-1] * (1 + 1e-6), 7 * WEEKS
-    cells = ([grid_cell("lat", side), grid_cell("lon", side)] if close else []) + ([F.floor(F.col("date") / days)] if soon else [])
-    names = [f"cell_{k}" for k in range(len(cells))]
-    own = sums.select("*", *(c.alias(name) for c, name in zip(cells, names)))
-    around = own
-    for name in names:
-        around = around.withColumn(name, F.explode(F.array(*(F.col(name) + step for step in (-1, 0, 1)))))
+    side = BANDS[-1] * (1 + 1e-6)  # a little more, so that rounding can't hide a pair
+    reach = ({"lat": side, "lon": side} if close else {}) | ({"date": 7 * WEEKS - 1} if soon else {})
+    own = events.groupBy("keyword", *reach).agg(F.count("*").cast("double").alias("n"))
+    names = [f"cell_{name}" for name in reach]
+    for name, far in reach.items():
+        # The test keeps both sides of the join alike up to here, so that Spark adds up the events only once.
+        own = own.withColumn(f"cell_{name}", grid_cell(name, CELL_WIDTH * far)).where(F.col(f"cell_{name}").isNotNull())
+    around = own.withColumn("home", F.struct(*names))
+    for name, far in reach.items():
+        first, last = (grid_cell(F.col(name) + step, CELL_WIDTH * far) for step in (-far, far))
+        around = around.withColumn(f"cell_{name}", F.explode(F.sequence(first, last)))
+    # Two sums with the same home meet there twice, once from each side. Others meet once, which counts double.
+    cell = F.struct(*names)
+    around = around.where(cell <= F.col("home")).withColumn("n", F.when(cell == F.col("home"), F.col("n")).otherwise(2 * F.col("n"))).drop("home")
     pairs = own.alias("a").join(around.alias("b"), ["keyword", *names])
     distance = planar_distance("a.lat", "a.lon", F.col("b.lat"), F.col("b.lon")) if close else F.lit(0.0)
     apart = F.abs(F.col("a.date") - F.col("b.date")) if soon else F.lit(0)
     band = F.when(distance == 0, 0).when(distance <= BANDS[0], 1).when(distance <= BANDS[1], 2)
     found = pairs.select("keyword", band.alias("band"), F.floor(apart / 7).cast("int").alias("week"), F.col("a.n").alias("n"), (F.col("a.n") * F.col("b.n")).alias("both"),
                          ((distance == 0) & (apart == 0)).alias("itself")).where(F.col("band").isNotNull() & (F.col("week") < WEEKS))
-    # Each pair is found from both sides, and each event meets itself once.
+    # Each pair counts twice so far, and each event has met itself once.
     return found.groupBy("keyword", *(["band"] if close else []), *(["week"] if soon else [])).agg(
         ((F.sum("both") - F.sum(F.when(F.col("itself"), F.col("n")).otherwise(0))) / 2).alias("pairs"))
 
@@ -97,7 +104,8 @@ def near_repeats(events: DataFrame) -> DataFrame:
     """For each keyword, band and week: pairs of ``events`` (``keyword``, ``lat``, ``lon``, ``date`` as a day number), and how many chance would give."""
     each = events.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, WATCHED_KEYWORDS))).alias("keyword")).select(
         "keyword", F.explode(F.sequence(F.lit(0), F.lit(len(BANDS)))).alias("band")).select("*", F.explode(F.sequence(F.lit(0), F.lit(WEEKS - 1))).alias("week"))
-    total = events.groupBy("keyword").agg((F.count("*") * (F.count("*") - 1) / 2).alias("all_pairs"))
+    # By day first: so the total needs the same columns of the events as the pairs do, and they are read only once.
+    total = events.groupBy("keyword", "date").agg(F.count("*").alias("n")).groupBy("keyword").agg((F.sum("n") * (F.sum("n") - 1) / 2).alias("all_pairs"))
     joined = each.join(_count_pairs(events, True, True), ["keyword", "band", "week"], "left").join(
         _count_pairs(events, True, False).withColumnRenamed("pairs", "close"), ["keyword", "band"], "left").join(
         _count_pairs(events, False, True).withColumnRenamed("pairs", "soon"), ["keyword", "week"], "left").join(total, "keyword", "left")

@@ -66,6 +66,14 @@ def test_near_repeats(spark):
         assert r.ratio is None if expected == 0 else abs(r.ratio - r.pairs / expected) < 1e-9
 
 
+def test_near_repeats_with_missing_values(spark):
+    events = [("ASSAULT", 34.0, -118.0, 100), ("ASSAULT", 34.0, -118.0, 101), ("ASSAULT", 34.0, -118.0, None), ("ASSAULT", None, None, 100), (None, 34.0, -118.0, 100)]
+    found = {(r.keyword, r.band, r.week): r for r in risk.near_repeats(spark.createDataFrame(events, "keyword string, lat double, lon double, date int")).collect()}
+    assert len(found) == 36 and sum(r.pairs for r in found.values()) == 1
+    same = found["ASSAULT", 0, 0]  # three pairs at one point, three within a week, six in all
+    assert (same.pairs, same.expected) == (1, 1.5)
+
+
 def test_replayed_board(spark, sf0001, tmp_path):
     messages = replay.incident_messages(quality.read_incidents(spark, sf0001))
     run = Run(out=str(tmp_path / "a"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import feed, ingest, messages, profiles, quality
+from blotter.plans import feed, ingest, messages, profiles, quality, risk
 
 BATCH_JOBS = [
     profiles.parsed_incidents, profiles.incidents_near_places, profiles.category_profile_near_places,
@@ -44,3 +44,40 @@ def test_counts_read_incidents_once(spark, sf0001):
 def test_trends_read_incidents_once(spark, sf0001):
     plan = profiles.top_category_trends(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 2  # incidents and places
+
+
+def shuffles(node) -> list:
+    """The shuffles of a plan that has run; one that is reused counts once."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffles(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffles(node.plan())
+    below = node.children()
+    found = [x for i in range(below.size()) for x in shuffles(below.apply(i))]
+    return [*found, node] if kind == "ShuffleExchangeExec" else found
+
+
+def shuffled(df, metric: str) -> int:
+    """Runs ``df`` without broadcasts and adds up a metric of its shuffles."""
+    conf, name = df.sparkSession.conf, "spark.sql.autoBroadcastJoinThreshold"
+    before = conf.get(name)
+    conf.set(name, "-1")
+    try:
+        df.collect()
+        return sum(x.metrics().apply(metric).value() for x in shuffles(df._jdf.queryExecution().executedPlan()))
+    finally:
+        conf.set(name, before)
+
+
+def test_near_repeats_copy_events_to_few_cells(spark):
+    n = 2000
+    events = spark.range(n).selectExpr("'ASSAULT' as keyword", "34 + id * 0.0017D as lat", "-118 - id * 0.0013D as lon", "cast(id * 17 as int) as date")
+    assert shuffled(risk.near_repeats(events), "shuffleRecordsWritten") < 20 * n
+
+
+def test_near_repeats_read_incidents_once(spark, sf0001):
+    df = risk.near_repeat_risk(spark, sf0001)
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
