deduplicate_messages: drop copies before decoding

Symptom: deduplicate_messages wrote 120 MB of shuffle for 0.04 GB of input.
Evidence: Each message went through the shuffle twice over, as its bytes and as the fields decoded from them. Copies were decoded too, with fields that the result doesn't have.
Fix: Messages are grouped by their bytes first, with only the log position and message id beside them. What remains is decoded afterwards, and only the columns of the result.
Effect: at 1 GB of input CPU 522 -> 396 s, shuffle 1.20 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 352 -> 285 MB; at 6 GB of input CPU 2019 -> 1511 s, shuffle 7.18 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 62 -> 16 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 495 -> 347 s, shuffle 1.20 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 352 -> 285 MB.

@@ -1,5 +1,5 @@
 """Batch jobs over the decoded message log: redeliveries, lateness, lag and
-distinct counts. Each decodes the log in one narrow projection and then runs a
+distinct counts. Each decodes the log in one narrow projection and runs a
 single aggregation; none moves a whole group or the whole log into one task.
 """
 
@@ -27,11 +27,9 @@ DEDUP_COLUMNS = ["message_id", "arrival_ts", "incident_id", "category", "area",
 def deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per set of redelivered copies (identical value bytes): the
     first by arrival time, then partition, then offset."""
-    log = decode_log(read_message_log(spark, data_dir)).where(F.col("reason").isNull())
-    order = F.struct(*[F.col(c) for c in LOG_ORDER])
-    rest = [c for c in DEDUP_COLUMNS]
-    first = log.groupBy("value").agg(F.min_by(F.struct(*rest), order).alias("_r"))
-    return first.select(*[F.col(f"_r.{c}").alias(c) for c in rest])
+    # Copies are told by their bytes, so they go before anything is decoded, and only the bytes and the log position are moved.
+    first = read_message_log(spark, data_dir).groupBy("value").agg(F.min(F.struct(*LOG_ORDER, "message_id")).alias("_first"))
+    return good_events(decode_log(first.select("value", "_first.*"), DEDUP_COLUMNS)).select(*DEDUP_COLUMNS)
 
 
 def late_message_report(spark: SparkSession, data_dir: str, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:

@@ -161,6 +161,17 @@ def test_deduplicate_messages(spark, odd, ref_odd):
     assert sorted(got) == sorted(first.values())
 
 
+def test_the_first_copy_stays(spark, tmp_path):
+    one, other = (f'{{"DR Number":7,"Stream Time":{t}}}'.encode() for t in (1000, 2000))  # made-up messages
+    early, late = dt.datetime(2016, 3, 1), dt.datetime(2016, 3, 2)
+    log = [(1, 0, 5, late, one), (2, 1, 0, early, one), (3, 0, 9, early, one), (4, 0, 8, early, one), (5, 0, 1, late, other),
+           (6, 0, 2, None, other), (7, 0, 3, early, b"{"), (8, 0, 4, early, None), (9, 0, 6, early, None)]
+    columns = "message_id long, topic_partition int, log_offset long, arrival_ts timestamp, value binary"
+    spark.createDataFrame(log, columns).write.parquet(f"{tmp_path}/incident_messages.parquet")
+    found = M.deduplicate_messages(spark, str(tmp_path)).collect()
+    assert sorted((r.message_id, r.arrival_ts, r.incident_id) for r in found) == [(4, early, 7), (6, None, 7)]
+
+
 def test_distinct_and_arrival_counts(spark, sf001, ref):
     msgs, ids, arrivals, late = collections.Counter(), collections.defaultdict(set), collections.Counter(), collections.Counter()
     for m in _good(ref):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import feed, ingest, messages, profiles, quality, risk
+from blotter.sources.tables import read_message_log
 
 BATCH_JOBS = [
     profiles.parsed_incidents, profiles.incidents_near_places, profiles.category_profile_near_places,
@@ -81,3 +82,8 @@ def test_near_repeats_read_incidents_once(spark, sf0001):
     df.collect()
     final = plan_text(df).split("Initial Plan")[0]
     assert final.count("FileScan") == 1
+
+
+def test_deduplication_moves_bytes_and_positions_only(spark, sf0001):
+    n, size = read_message_log(spark, sf0001).selectExpr("count(*)", "sum(octet_length(value))").first()
+    assert shuffled(messages.deduplicate_messages(spark, sf0001), "dataSize") < size + 120 * n
