decode_incident_messages: store less of each batch while it is written

Symptom: decode_incident_messages holds each decoded batch in storage, 303 MB of it for 0.04 GB of input, until its two outputs are written.
Evidence: The stored batch had the raw bytes of every message. Only the output of rejected messages needs them, and those are 2,646 of 690,160.
Fix: Good messages lose their raw bytes before the batch is stored.
Effect: at 1 GB of input CPU 553 -> 614 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.21 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2848 -> 2302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.05 -> 7.25 GB, longest task 91 -> 83 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 585 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.21 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -88,7 +88,10 @@ def run_decode(spark: SparkSession, data_dir: str, run: Run = Run()) -> str:
             batch.unpersist()
         compact(spark, f"{out}/quarantine", QUARANTINE_SCHEMA, batch_id, lambda rows: rows)
 
-    run.start(decode_log(messages(spark, data_dir, run)).writeStream.foreachBatch(each), out)
+    # Both outputs come from one stored batch. Only rejected messages need their bytes there, which are most of a message.
+    bytes_of_rejected = F.when(F.col("reason").isNotNull(), F.col("value"))
+    decoded = decode_log(messages(spark, data_dir, run)).withColumn("value", bytes_of_rejected)
+    run.start(decoded.writeStream.foreachBatch(each), out)
     return out
 
 

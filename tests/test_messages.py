@@ -51,6 +51,18 @@ def test_decode_and_quarantine(spark, request, which):
     assert len(bad) + len(got) == len(log)
 
 
+def test_a_stored_batch_has_the_bytes_of_rejected_messages_only(spark, sf0001, monkeypatch):
+    kept, good_events = [], S.good_events
+
+    def look(batch):
+        kept.append(tuple(batch.selectExpr("count_if(reason is null and value is not null)", "count_if(reason is not null and value is not null)").first()))
+        return good_events(batch)
+
+    monkeypatch.setattr(S, "good_events", look)
+    rejected = S.message_quarantine(spark, sf0001).where("value is not null").count()
+    assert kept == [(0, rejected)] and rejected > 0
+
+
 def test_hourly_counts_and_near(spark, sf001, ref):
     good = _good(ref)
     anchor = [(a, b) for pid, a, b in msgref.places(sf001) if pid == 1][0]
